@@ -41,11 +41,11 @@ def video_week_bounds(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def video_week_category_gains(snapshots: DataFrame) -> DataFrame:
-    """Per eligible (video, week) and last-row category: ``pairs`` and ``total_views`` of their gains."""
+def video_week_gains(snapshots: DataFrame, by: str) -> DataFrame:
+    """Per eligible (video, week) and value of ``by`` on the last-date rows: ``pairs`` and ``total_views``."""
     day = (
         with_week(snapshots)
-        .groupBy(*VIDEO_WEEK, "trending_date", "category_id")
+        .groupBy(*VIDEO_WEEK, "trending_date", by)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count("views").alias("n_views"),
@@ -69,12 +69,17 @@ def video_week_category_gains(snapshots: DataFrame) -> DataFrame:
     last = edged.where((F.col("trending_date") == F.col("last_date")) & (F.col("first_date") != F.col("last_date")))
     return last.select(
         *VIDEO_WEEK,
-        "category_id",
+        by,
         (F.col("m") * F.col("n")).cast("long").alias("pairs"),
         (F.col("m_views") * F.col("s_views") - F.col("n_views") * F.col("s_first")).cast("long").alias("total_views"),
     )
 
 
+def video_week_category_gains(snapshots: DataFrame) -> DataFrame:
+    """Per eligible (video, week) and last-row category: ``pairs`` and ``total_views`` of their gains."""
+    return video_week_gains(snapshots, "category_id")
+
+
 def weekly_video_view_gain(snapshots: DataFrame) -> DataFrame:
     """One row per (first-date row, last-date row) pair of each eligible video-week.
 

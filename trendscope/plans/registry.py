@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from trendscope.plans import blocks, reports_queries
+from trendscope.plans import analytics, audits, blocks, reports_queries
 
 BATCH_QUERIES = {
     "normalize_snapshots": blocks.normalize_snapshots,
@@ -33,4 +33,23 @@ BATCH_QUERIES = {
     "top_channels_by_views": reports_queries.top_channels_by_views,
     "top_channels_by_trending_days": reports_queries.top_channels_by_trending_days,
     "top_videos_by_like_ratio": reports_queries.top_videos_by_like_ratio,
+    "snapshot_quality_report": audits.snapshot_quality_report,
+    "exact_duplicate_snapshots": audits.exact_duplicate_snapshots,
+    "conflicting_snapshot_versions": audits.conflicting_snapshot_versions,
+    "counter_regressions": audits.counter_regressions,
+    "channel_title_changes": audits.channel_title_changes,
+    "video_title_changes": audits.video_title_changes,
+    "category_reassignments": audits.category_reassignments,
+    "category_document_audit": audits.category_document_audit,
+    "late_arriving_rows": audits.late_arriving_rows,
+    "padded_channel_titles": audits.padded_channel_titles,
+    "cross_dataset_video_overlap": analytics.cross_dataset_video_overlap,
+    "video_trending_streaks": analytics.video_trending_streaks,
+    "daily_dataset_summary": analytics.daily_dataset_summary,
+    "channel_weekly_leaderboard": analytics.channel_weekly_leaderboard,
+    "category_monthly_share": analytics.category_monthly_share,
+    "time_to_trend": analytics.time_to_trend,
+    "engagement_by_category": analytics.engagement_by_category,
+    "removed_videos": analytics.removed_videos,
+    "video_run_summary": analytics.video_run_summary,
 }
