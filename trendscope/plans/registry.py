@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from trendscope.plans import analytics, audits, blocks, reports_queries
+from trendscope.plans import analytics, audits, blocks, graphs, reports_queries, sketch_queries
 
 BATCH_QUERIES = {
     "normalize_snapshots": blocks.normalize_snapshots,
@@ -52,4 +52,11 @@ BATCH_QUERIES = {
     "engagement_by_category": analytics.engagement_by_category,
     "removed_videos": analytics.removed_videos,
     "video_run_summary": analytics.video_run_summary,
+    "tag_cooccurrence_pairs": graphs.tag_cooccurrence_pairs,
+    "tag_graph_pagerank": graphs.tag_graph_pagerank,
+    "channel_identity_components": graphs.channel_identity_components,
+    "approx_distinct_videos_per_channel": sketch_queries.approx_distinct_videos_per_channel,
+    "approx_distinct_tags_per_month": sketch_queries.approx_distinct_tags_per_month,
+    "approx_view_quantiles_by_category": sketch_queries.approx_view_quantiles_by_category,
+    "approx_top_tags_per_month": sketch_queries.approx_top_tags_per_month,
 }
