@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from trendscope.plans import analytics, audits, blocks, graphs, reports_queries, sketch_queries
+from trendscope.plans import analytics, audits, blocks, graphs, ingest, reports_queries, run, sketch_queries
 
 BATCH_QUERIES = {
     "normalize_snapshots": blocks.normalize_snapshots,
@@ -59,4 +59,8 @@ BATCH_QUERIES = {
     "approx_distinct_tags_per_month": sketch_queries.approx_distinct_tags_per_month,
     "approx_view_quantiles_by_category": sketch_queries.approx_view_quantiles_by_category,
     "approx_top_tags_per_month": sketch_queries.approx_top_tags_per_month,
+    "trending_reports_run": run.trending_reports_run,
+    "trending_reports_from_csv": run.trending_reports_from_csv,
+    "snapshot_csv_scan": ingest.snapshot_csv_scan,
+    "csv_file_inventory": ingest.csv_file_inventory,
 }
