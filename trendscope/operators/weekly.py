@@ -41,9 +41,13 @@ def video_week_bounds(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def video_week_gains(snapshots: DataFrame, by: str) -> DataFrame:
-    """Per eligible (video, week) and value of ``by`` on the last-date rows: ``pairs`` and ``total_views``."""
-    day = (
+def day_summaries(snapshots: DataFrame, by: str) -> DataFrame:
+    """Per (video, week, date, ``by``): rows ``n``, rows with views ``n_views`` and their sum ``s_views``.
+
+    Summaries of disjoint sets of rows add up column by column, so they can
+    be built per batch and combined later with :func:`combine_day_summaries`.
+    """
+    return (
         with_week(snapshots)
         .groupBy(*VIDEO_WEEK, "trending_date", by)
         .agg(
@@ -52,6 +56,21 @@ def video_week_gains(snapshots: DataFrame, by: str) -> DataFrame:
             F.coalesce(F.sum("views"), F.lit(0)).alias("s_views"),
         )
     )
+
+
+def combine_day_summaries(summaries: DataFrame, by: str) -> DataFrame:
+    return summaries.groupBy(*VIDEO_WEEK, "trending_date", by).agg(
+        F.sum("n").alias("n"), F.sum("n_views").alias("n_views"), F.sum("s_views").alias("s_views")
+    )
+
+
+def video_week_gains(snapshots: DataFrame, by: str) -> DataFrame:
+    """Per eligible (video, week) and value of ``by`` on the last-date rows: ``pairs`` and ``total_views``."""
+    return gains_from_day_summaries(day_summaries(snapshots, by), by)
+
+
+def gains_from_day_summaries(day: DataFrame, by: str) -> DataFrame:
+    """Pairs and summed gains per eligible (video, week, ``by``) from day summaries."""
     w = Window.partitionBy(*VIDEO_WEEK)
     first_date = F.min("trending_date").over(w)
     last_date = F.max("trending_date").over(w)
