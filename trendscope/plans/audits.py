@@ -49,3 +49,12 @@ def late_arriving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def padded_channel_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.padded_channel_titles(inputs.snapshots(spark, data_dir))
+
+
+def channel_assignment_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write the versioned channel history of every video and return it."""
+    from trendscope.operators.history import write_channel_history
+    from trendscope.sources.workspace import run_folder
+
+    target = table_dir or run_folder(spark, "channel_assignment_history")
+    return write_channel_history(spark, inputs.snapshots(spark, data_dir), target)

@@ -63,4 +63,5 @@ BATCH_QUERIES = {
     "trending_reports_from_csv": run.trending_reports_from_csv,
     "snapshot_csv_scan": ingest.snapshot_csv_scan,
     "csv_file_inventory": ingest.csv_file_inventory,
+    "channel_assignment_history": audits.channel_assignment_history,
 }
