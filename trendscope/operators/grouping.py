@@ -96,9 +96,38 @@ def rows_at_group_max(df: DataFrame, group_cols: Sequence[str], value_col: str)
 def positions_within_group(
     df: DataFrame, group_cols: Sequence[str], ordering: Ordering, position_col: str = "position"
 ) -> DataFrame:
-    """Number the rows of each group 1..n under ``ordering``; identical rows take consecutive numbers."""
-    w = Window.partitionBy(*group_cols).orderBy(*sort_columns(ordering))
-    return df.withColumn(position_col, F.row_number().over(w).cast("long"))
+    """Number the rows of each group 1..n under ``ordering``; identical rows take consecutive numbers.
+
+    A ``row_number`` window would put each group in one task, so a group
+    holding a large share of the rows (a placeholder id) would run alone.
+    Instead the rows are range-partitioned on (group, ordering), which splits
+    a large group over several partitions, and numbered in order inside each
+    partition. The numbering is written once with a reliable checkpoint, so
+    the sampled range bounds are fixed. A group's offset in a partition is the
+    count of its rows in earlier partitions: that table has one row per group
+    and partition, and its windows see at most one row per partition.
+    """
+    from trendscope.sources.workspace import checkpoint_root
+
+    keys = [F.col(c).asc_nulls_first() for c in group_cols] + sort_columns(ordering)
+    numbered = (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_seq", F.monotonically_increasing_id())
+    )
+    checkpoint_root(df.sparkSession)
+    numbered = numbered.checkpoint(eager=True)
+    pieces = numbered.groupBy(*group_cols, "_part").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first_seq")
+    )
+    w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_rows").over(w), F.lit(0))).drop("_rows")
+    return (
+        numbered.join(offsets, [*group_cols, "_part"])
+        .withColumn(position_col, (F.col("_offset") + F.col("_seq") - F.col("_first_seq") + F.lit(1)).cast("long"))
+        .drop("_part", "_seq", "_first_seq", "_offset")
+    )
 
 
 def keep_empty_groups(groups: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
