@@ -16,19 +16,25 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a new local temporary folder only for a local session."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
+    """The session's checkpoint folder, also made the folder of ``DataFrame.checkpoint``.
+
+    Read from ``spark.checkpoint.dir``; a local session without the setting
+    gets a new temporary folder.
+    """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured
     if current:
         return current
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for jobs that write tables")
     folder = tempfile.mkdtemp(prefix="trendscope-")
     sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    return folder
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
