@@ -49,3 +49,17 @@ def removed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return videos.video_run_summary(inputs.snapshots(spark, data_dir))
+
+
+def next_day_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each trending video's views on the next date from its history up to today."""
+    from trendscope.operators.forecast import next_day_views_forecast as forecast
+
+    return forecast(inputs.snapshots(spark, data_dir))
+
+
+def view_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each video-day for how unusual its view growth is given the video's history."""
+    from trendscope.operators.forecast import view_anomaly_scores as scores
+
+    return scores(inputs.snapshots(spark, data_dir))

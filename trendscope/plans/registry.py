@@ -64,4 +64,6 @@ BATCH_QUERIES = {
     "snapshot_csv_scan": ingest.snapshot_csv_scan,
     "csv_file_inventory": ingest.csv_file_inventory,
     "channel_assignment_history": audits.channel_assignment_history,
+    "next_day_views_forecast": analytics.next_day_views_forecast,
+    "view_anomaly_scores": analytics.view_anomaly_scores,
 }
