@@ -63,3 +63,17 @@ def view_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     from trendscope.operators.forecast import view_anomaly_scores as scores
 
     return scores(inputs.snapshots(spark, data_dir))
+
+
+def trending_days_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict from a video's first trending day how many days it will keep trending."""
+    from trendscope.operators.models import trending_days_prediction as predict
+
+    return predict(inputs.snapshots(spark, data_dir))
+
+
+def tag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vector embeddings of tags learned from their co-occurrence."""
+    from trendscope.operators.models import tag_embeddings as embed
+
+    return embed(inputs.snapshots(spark, data_dir))

@@ -66,4 +66,6 @@ BATCH_QUERIES = {
     "channel_assignment_history": audits.channel_assignment_history,
     "next_day_views_forecast": analytics.next_day_views_forecast,
     "view_anomaly_scores": analytics.view_anomaly_scores,
+    "trending_days_prediction": analytics.trending_days_prediction,
+    "tag_embeddings": analytics.tag_embeddings,
 }
