@@ -35,3 +35,27 @@ def test_tag_embeddings_place_cooccurring_tags_closer(spark, data_root):
     rng = np.random.default_rng(0)
     far = [cos(emb[keys[i]], emb[keys[j]]) for i, j in rng.integers(0, len(keys), size=(2000, 2)) if i != j]
     assert len(near) > 100 and np.mean(near) > np.mean(far) + 0.2
+
+
+def test_similar_videos_cluster_across_datasets(spark):
+    import datetime as dt
+
+    from trendscope.operators.models import similar_video_clusters
+    from trendscope.sources.schemas import SNAPSHOT_SCHEMA
+    from trendscope.sources.snapshots import usable_snapshots
+
+    # Made-up videos: a re-upload of "a" in another dataset with one tag more,
+    # an exact copy of "a" under another id, and an unrelated video.
+    def row(ds, vid, title, tags):
+        return (ds, vid, "21.05.01", title, "ch", 1, None, tags, 10, 1, 1, 0, False, False, False, None, dt.datetime(2021, 1, 5))
+
+    rows = [
+        row("USvideos", "a", "Big Cat Rescue Story", 'cats|"rescue"|"animals"|"story"'),
+        row("GBvideos", "b", "Big Cat Rescue Story", 'cats|"rescue"|"animals"|"story"|"uk"'),
+        row("USvideos", "c", "Big Cat Rescue Story", 'cats|"rescue"|"animals"|"story"'),
+        row("USvideos", "d", "Quarterly Earnings Call", 'finance|"stocks"'),
+    ]
+    df = usable_snapshots(spark.createDataFrame(rows, SNAPSHOT_SCHEMA))
+    got = {(r.dataset, r.video_id): (r.cluster, r.cluster_size) for r in similar_video_clusters(df).collect()}
+    assert got[("USvideos", "a")] == got[("GBvideos", "b")] == got[("USvideos", "c")] == ("GBvideos/b", 3)
+    assert got[("USvideos", "d")] == ("USvideos/d", 1)

@@ -88,3 +88,52 @@ def tag_embeddings(snapshots: DataFrame, rank: int = 16, iterations: int = 10, s
     model = als.fit(both)
     factors = model.userFactors.select(F.col("id").alias("tag_id"), F.col("features").alias("embedding"))
     return ids.join(factors, ["tag_id"]).select("dataset", "tag", "embedding")
+
+
+def video_token_sets(snapshots: DataFrame) -> DataFrame:
+    """Per video (newest row): lowercased title words and whole tags, distinct: ``(node, dataset, video_id, tokens)``."""
+    from trendscope.functions.tags import tag_pieces
+    from trendscope.operators.quality import PLACEHOLDER_ID
+    from trendscope.operators.videos import latest_video_attributes
+
+    newest = latest_video_attributes(snapshots.where(F.col("video_id") != F.lit(PLACEHOLDER_ID)))
+    words = F.split(F.lower(F.coalesce("title", F.lit(""))), "[^\\p{L}\\p{N}]+")
+    tags = F.transform(F.coalesce(tag_pieces("tags"), F.array().cast("array<string>")), lambda t: F.concat(F.lit("#"), F.lower(F.trim(t))))
+    tokens = F.array_sort(F.array_distinct(F.filter(F.concat(words, tags), lambda x: (x != "") & (x != "#"))))
+    return newest.select(
+        F.concat_ws("/", "dataset", "video_id").alias("node"), *VIDEO, tokens.alias("tokens")
+    ).where(F.size("tokens") > 0)
+
+
+def similar_video_clusters(snapshots: DataFrame, max_distance: float = 0.4, seed: int = 11) -> DataFrame:
+    """Clusters of near-duplicate videos by title words and tags, across channels and datasets.
+
+    Videos with identical token sets are first collapsed onto one
+    representative (a star of links, so a widely copied video never fans out
+    into all pairs); representatives are then linked by MinHash LSH when the
+    Jaccard distance of their token sets is at most ``max_distance``, and
+    clusters are the connected components of all links. ``cluster`` names the
+    cluster's smallest ``dataset/video_id``.
+    """
+    from pyspark.ml.feature import HashingTF, MinHashLSH
+
+    from trendscope.operators.graphs import connected_components
+
+    videos = video_token_sets(snapshots).withColumn("signature", F.sha2(F.array_join("tokens", "\u0001"), 256))
+    reps = videos.groupBy("signature").agg(F.min("node").alias("rep"), F.first("tokens").alias("tokens"))
+    to_rep = videos.join(reps.select("signature", "rep"), ["signature"]).select(
+        F.lit("all").alias("dataset"), F.col("node").alias("src"), F.col("rep").alias("dst")
+    )
+    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 20, binary=True).transform(reps)
+    lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=5, seed=seed).fit(hashed)
+    near = (
+        lsh.approxSimilarityJoin(hashed, hashed, max_distance, distCol="distance")
+        .select(F.col("datasetA.rep").alias("src"), F.col("datasetB.rep").alias("dst"))
+        .where(F.col("src") < F.col("dst"))
+        .select(F.lit("all").alias("dataset"), "src", "dst")
+    )
+    nodes = videos.select(F.lit("all").alias("dataset"), "node")
+    components = connected_components(nodes, to_rep.unionByName(near))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    keyed = components.join(sizes, ["component"]).select("node", F.col("component").alias("cluster"), "cluster_size")
+    return videos.join(keyed, ["node"]).select(*VIDEO, "cluster", "cluster_size")

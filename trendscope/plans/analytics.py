@@ -77,3 +77,10 @@ def tag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     from trendscope.operators.models import tag_embeddings as embed
 
     return embed(inputs.snapshots(spark, data_dir))
+
+
+def similar_video_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of near-duplicate videos by title and tags, such as re-uploads across channels or datasets."""
+    from trendscope.operators.models import similar_video_clusters as clusters
+
+    return clusters(inputs.snapshots(spark, data_dir))

@@ -68,4 +68,5 @@ BATCH_QUERIES = {
     "view_anomaly_scores": analytics.view_anomaly_scores,
     "trending_days_prediction": analytics.trending_days_prediction,
     "tag_embeddings": analytics.tag_embeddings,
+    "similar_video_clusters": analytics.similar_video_clusters,
 }
