@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState
 from trendscope.functions.dates import epoch_day, month_start
 from trendscope.functions.tags import NO_TAGS, tag_pieces
 from trendscope.operators.weekly import combine_day_summaries, day_summaries, gains_from_day_summaries
+from trendscope.sources.schemas import SNAPSHOT_SCHEMA
 from trendscope.sources.snapshots import quarantine_reason, usable_snapshots
 from trendscope.streaming.common import read_batches, run_available, snapshot_stream, write_batch
 
@@ -189,7 +190,7 @@ def snapshot_dedup_stream(spark: SparkSession, landing_dir: str, work_dir: str,
 
 def snapshot_dedup_result(spark: SparkSession, work_dir: str) -> DataFrame:
     (table,) = _paths(work_dir, "rows")
-    return read_batches(spark, table).drop("batch_id")
+    return read_batches(spark, table, _SNAPSHOT_DDL).drop("batch_id")
 
 
 # --- validation with a quarantine ----------------------------------------------------
@@ -209,12 +210,15 @@ def quarantine_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> N
 
 def quarantine_result(spark: SparkSession, work_dir: str) -> DataFrame:
     (quarantine,) = _paths(work_dir, "quarantine")
-    return read_batches(spark, quarantine).select("dataset", "video_id", "trending_date", "ingested_at", "reason")
+    return read_batches(spark, quarantine, f"{_SNAPSHOT_DDL}, reason string").select(
+        "dataset", "video_id", "trending_date", "ingested_at", "reason"
+    )
 
 
 def clean_rows_result(spark: SparkSession, work_dir: str) -> DataFrame:
     (clean,) = _paths(work_dir, "clean")
-    return read_batches(spark, clean).drop("batch_id")
+    clean_ddl = _SNAPSHOT_DDL.replace("trending_date string", "trending_date date")
+    return read_batches(spark, clean, clean_ddl).drop("batch_id")
 
 
 # --- weekly category gains, each week emitted once after it closes -------------------
@@ -228,6 +232,14 @@ def _close_seconds(week: str = "week_start") -> F.Column:
     return (epoch_day(week) + F.lit(7 + ALLOWED_LATENESS_DAYS)).cast("long") * F.lit(86_400)
 
 
+_DAY_SUMMARY = (
+    "dataset string, week_start date, video_id string, trending_date date, category_id int, "
+    "n bigint, n_views bigint, s_views bigint"
+)
+_WEEKS = "dataset string, week_start date, category_id int, total_views bigint, pairs bigint, videos bigint"
+_SNAPSHOT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SNAPSHOT_SCHEMA.fields)
+
+
 def weekly_category_gain_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> None:
     """Weekly category gains, each week appended once after it closes; rows landing too late are dropped.
 
@@ -246,16 +258,20 @@ def weekly_category_gain_stream(spark: SparkSession, landing_dir: str, work_dir:
         write_batch(day_summaries(accepted.drop("week_start"), "category_id"), pending, batch_id)
         write_batch(batch.agg(F.max("ingested_at").alias("latest_ingested")), progress, batch_id)
         # One number per batch reaches the driver: how far ingestion has got.
-        watermark = read_batches(spark, progress).agg(F.max(F.unix_micros("latest_ingested"))).first()[0]
+        watermark = (
+            read_batches(spark, progress, "latest_ingested timestamp")
+            .agg(F.max(F.unix_micros("latest_ingested")))
+            .first()[0]
+        )
         emitted = (
-            read_batches(spark, output, "dataset string, week_start date, category_id int, total_views bigint, pairs bigint, videos bigint")
+            read_batches(spark, output, _WEEKS)
             .where(F.col("batch_id") < batch_id)
             .select("dataset", "week_start")
             .distinct()
         )
-        summaries = read_batches(spark, pending).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        summaries = read_batches(spark, pending, _DAY_SUMMARY).where(F.col("batch_id") <= batch_id).drop("batch_id")
         if watermark is None:
-            write_batch(spark.createDataFrame([], "dataset string, week_start date, category_id int, total_views bigint, pairs bigint, videos bigint"), output, batch_id)
+            write_batch(spark.createDataFrame([], _WEEKS), output, batch_id)
             return
         closed = (
             summaries.select("dataset", "week_start")
@@ -277,5 +293,4 @@ def weekly_category_gain_stream(spark: SparkSession, landing_dir: str, work_dir:
 
 def weekly_category_gain_result(spark: SparkSession, work_dir: str) -> DataFrame:
     (output,) = _paths(work_dir, "weeks")
-    schema = "dataset string, week_start date, category_id int, total_views bigint, pairs bigint, videos bigint"
-    return read_batches(spark, output, schema).drop("batch_id")
+    return read_batches(spark, output, _WEEKS).drop("batch_id")
