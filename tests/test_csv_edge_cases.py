@@ -1,6 +1,5 @@
 """CSV dirt: quoting, CRLF, byte-order marks, column order, extra and missing columns, bad values."""
 
-from pyspark.sql import functions as F
 
 from trendscope.sources.csv_files import csv_file_inventory, parse_snapshot_csv
 

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from trendscope.plans.reports import (
     monthly_top_tags_report,
