@@ -76,3 +76,25 @@ def test_connected_components_on_a_chain(spark):
     )
     got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "y": "y", "z": "y", "q": "q"}
+
+
+def test_clique_pagerank_equals_edge_pagerank(spark):
+    from trendscope.operators.graphs import clique_pagerank
+
+    # Made-up groups: overlapping cliques, a single-member group and a second dataset.
+    groups = {("d", "g1"): "abc", ("d", "g2"): "bcd", ("d", "g3"): "e", ("d", "g4"): "ab", ("x", "h1"): "pq"}
+    members = spark.createDataFrame(
+        [(ds, g, n) for (ds, g), nodes in groups.items() for n in nodes], "dataset string, group string, node string"
+    )
+    for dataset in ["d", "x"]:
+        weights = collections.Counter()
+        nodes = set()
+        for (ds, _), ns in groups.items():
+            if ds == dataset:
+                nodes |= set(ns)
+                for a, b in itertools.combinations(sorted(ns), 2):
+                    weights[(a, b)] += 1
+        expected = _power_iteration(sorted(nodes), weights)
+        got = {r.node: r.rank for r in clique_pagerank(members).where(f"dataset = '{dataset}'").collect()}
+        for k, v in expected.items():
+            assert got[k] == pytest.approx(v, abs=1e-9)

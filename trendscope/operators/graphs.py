@@ -150,3 +150,66 @@ def pagerank(
         if delta is None or delta < tolerance:
             break
     return ranks
+
+
+def clique_pagerank(
+    members: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    max_rounds: int = 1000,
+) -> DataFrame:
+    """PageRank of the graph in which every group is a clique, without building its edges.
+
+    ``members`` is ``(dataset, group, node)``, distinct. Two nodes are linked
+    with weight = the number of groups holding both, so a node's out-weight
+    is ``W(u) = sum over its groups of (size - 1)``, and the rank flowing into
+    ``v`` is ``sum over v's groups of S(g) - deg(v) * r(v) / W(v)`` with
+    ``S(g) = sum over g's members of r(u) / W(u)``. Each round is two
+    aggregates over the memberships, so a group with many members costs its
+    size, not its size squared. Nodes with no links spread their rank evenly;
+    teleport is uniform; ranks of a dataset sum to 1. Returns
+    ``(dataset, node, rank)``, equal to :func:`pagerank` on the expanded edges.
+    """
+    spark = members.sparkSession
+    tables = _RoundTables(spark, "clique_pagerank")
+    sizes = members.groupBy("dataset", "group").agg(F.count(F.lit(1)).alias("_k"))
+    members = tables.write(members.join(sizes, ["dataset", "group"]), "members")
+    nodes = members.groupBy("dataset", "node").agg(
+        F.sum(F.col("_k") - F.lit(1)).cast("double").alias("_w"), F.count(F.lit(1)).cast("double").alias("_deg")
+    )
+    counts = nodes.groupBy("dataset").agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    base = tables.write(nodes.join(counts, ["dataset"]), "nodes")
+    ranks = base.select("dataset", "node", (F.lit(1.0) / F.col("_n")).alias("rank"))
+    for i in range(max_rounds):
+        share = ranks.join(base, ["dataset", "node"]).select(
+            "dataset", "node", "rank", "_w", "_deg", "_n",
+            F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0)).alias("_x"),
+        )
+        group_sums = (
+            members.select("dataset", "group", "node")
+            .join(share.select("dataset", "node", "_x"), ["dataset", "node"])
+            .groupBy("dataset", "group")
+            .agg(F.sum("_x").alias("_s"))
+        )
+        into = (
+            members.select("dataset", "group", "node")
+            .join(group_sums, ["dataset", "group"])
+            .groupBy("dataset", "node")
+            .agg(F.sum("_s").alias("_in_groups"))
+        )
+        dangling = share.where(F.col("_w") == 0).groupBy("dataset").agg(F.sum("rank").alias("_dm"))
+        incoming = F.coalesce(F.col("_in_groups"), F.lit(0.0)) - F.col("_deg") * F.col("_x")
+        new_rank = F.lit(1.0 - damping) / F.col("_n") + F.lit(damping) * (
+            incoming + F.coalesce(F.col("_dm"), F.lit(0.0)) / F.col("_n")
+        )
+        ranks = tables.round(
+            share.join(into, ["dataset", "node"], "left")
+            .join(dangling, ["dataset"], "left")
+            .select("dataset", "node", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("_delta")),
+            i,
+        )
+        delta = ranks.agg(F.max("_delta").alias("d")).first()["d"]
+        ranks = ranks.drop("_delta")
+        if delta is None or delta < tolerance:
+            break
+    return ranks

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendscope.operators.cooccurrence import tag_cooccurrence_pairs as cooccurring
-from trendscope.operators.cooccurrence import tag_pairs, video_tag_sets
-from trendscope.operators.graphs import connected_components, pagerank
+from trendscope.operators.cooccurrence import video_tag_sets
+from trendscope.operators.graphs import clique_pagerank, connected_components
 from trendscope.operators.quality import PLACEHOLDER_ID
 from trendscope.plans import inputs
 
@@ -18,13 +18,16 @@ def tag_cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PageRank of tags in each dataset's co-occurrence graph (damping 0.85)."""
+    """PageRank of tags in each dataset's co-occurrence graph (damping 0.85).
+
+    The graph is the union of one clique per video (edge weight = videos
+    holding both tags), so the ranks are iterated over video-tag memberships
+    and no tag pair is ever built: a video with a huge tag set costs its
+    size, not its size squared.
+    """
     video_tags = video_tag_sets(inputs.snapshots(spark, data_dir))
-    nodes = video_tags.select("dataset", F.col("tag").alias("node")).distinct()
-    edges = tag_pairs(video_tags).select(
-        "dataset", F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), F.col("videos").cast("double").alias("weight")
-    )
-    return pagerank(nodes, edges).select("dataset", F.col("node").alias("tag"), F.col("rank").alias("rank_score"))
+    members = video_tags.select("dataset", F.col("video_id").alias("group"), F.col("tag").alias("node"))
+    return clique_pagerank(members).select("dataset", F.col("node").alias("tag"), F.col("rank").alias("rank_score"))
 
 
 def channel_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
