@@ -98,3 +98,17 @@ def test_clique_pagerank_equals_edge_pagerank(spark):
         got = {r.node: r.rank for r in clique_pagerank(members).where(f"dataset = '{dataset}'").collect()}
         for k, v in expected.items():
             assert got[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_cooccurrence_without_expanding_large_sets(spark, data_root):
+    import os
+
+    from tests.compare import assert_same
+    from trendscope.operators.cooccurrence import tag_cooccurrence_pairs
+    from trendscope.plans import inputs
+    from trendscope.plans import sql as reference
+
+    # A threshold of 8 tags sends many real videos down the large-set path.
+    path = os.path.join(data_root, "sf0.01")
+    got = tag_cooccurrence_pairs(inputs.snapshots(spark, path), 2, large=8)
+    assert_same(got, duck(path), reference.load("tag_cooccurrence_pairs"))
