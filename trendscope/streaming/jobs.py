@@ -60,6 +60,7 @@ _CONTRIBUTION_SCHEMA = T.StructType(
         T.StructField("channel_title", T.StringType()),
         T.StructField("views", T.LongType()),
         T.StructField("counted", T.LongType()),
+        T.StructField("rows", T.LongType()),
     ]
 )
 _LATEST_STATE_SCHEMA = T.StructType(
@@ -68,6 +69,7 @@ _LATEST_STATE_SCHEMA = T.StructType(
         T.StructField("channels", T.ArrayType(T.StringType())),
         T.StructField("views", T.ArrayType(T.LongType())),
         T.StructField("counted", T.ArrayType(T.LongType())),
+        T.StructField("rows", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -79,33 +81,36 @@ def _latest_contributions(key, batches: Iterator[pd.DataFrame], state: GroupStat
     on the same date add to it; an older date changes nothing.
     """
     dataset = key[0]
+    columns = ["dataset", "channel_title", "views", "counted", "rows"]
     rows = pd.concat(list(batches), ignore_index=True)
     newest = rows["trending_date"].max()
     on_newest = rows[rows["trending_date"] == newest]
     added: dict = {}
     for channel, views in zip(on_newest["channel_title"], on_newest["views"]):
-        v, c = added.get(channel, (0, 0))
+        v, c, n = added.get(channel, (0, 0, 0))
         if pd.notna(views):
             v, c = v + int(views), c + 1
-        added[channel] = (v, c)
+        added[channel] = (v, c, n + 1)
     held: dict = {}
     held_date = None
     if state.exists:
-        held_date, channels, views, counted = state.get
-        held = {ch: (int(v), int(c)) for ch, v, c in zip(channels, views, counted)}
+        held_date, channels, views, counted, counts = state.get
+        held = {ch: (int(v), int(c), int(n)) for ch, v, c, n in zip(channels, views, counted, counts)}
     out = []
     if held_date is not None and newest < held_date:
-        return iter([pd.DataFrame(out, columns=["dataset", "channel_title", "views", "counted"])])
+        return iter([pd.DataFrame(out, columns=columns)])
     if held_date is not None and newest > held_date:
-        out.extend([dataset, ch, -v, -c] for ch, (v, c) in held.items())
+        out.extend([dataset, ch, -v, -c, -n] for ch, (v, c, n) in held.items())
         held = {}
-    for ch, (v, c) in added.items():
-        out.append([dataset, ch, v, c])
-        hv, hc = held.get(ch, (0, 0))
-        held[ch] = (hv + v, hc + c)
+    for ch, (v, c, n) in added.items():
+        out.append([dataset, ch, v, c, n])
+        hv, hc, hn = held.get(ch, (0, 0, 0))
+        held[ch] = (hv + v, hc + c, hn + n)
     channels = list(held)
-    state.update((newest, channels, [held[c][0] for c in channels], [held[c][1] for c in channels]))
-    return iter([pd.DataFrame(out, columns=["dataset", "channel_title", "views", "counted"])])
+    state.update(
+        (newest, channels, [held[c][0] for c in channels], [held[c][1] for c in channels], [held[c][2] for c in channels])
+    )
+    return iter([pd.DataFrame(out, columns=columns)])
 
 
 def channel_latest_views_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> None:
@@ -125,7 +130,7 @@ def channel_latest_views_stream(spark: SparkSession, landing_dir: str, work_dir:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         summed = batch.groupBy("dataset", "channel_title").agg(
-            F.sum("views").alias("views"), F.sum("counted").alias("counted")
+            F.sum("views").alias("views"), F.sum("counted").alias("counted"), F.sum("rows").alias("rows")
         )
         write_batch(summed, deltas, batch_id)
 
@@ -134,11 +139,12 @@ def channel_latest_views_stream(spark: SparkSession, landing_dir: str, work_dir:
 
 def channel_latest_views_result(spark: SparkSession, work_dir: str) -> DataFrame:
     (deltas,) = _paths(work_dir, "deltas")
-    log = read_batches(spark, deltas, "dataset string, channel_title string, views bigint, counted bigint")
+    log = read_batches(spark, deltas, "dataset string, channel_title string, views bigint, counted bigint, rows bigint")
     totals = log.where(F.col("channel_title").isNotNull()).groupBy("dataset", "channel_title").agg(
-        F.sum("views").alias("views"), F.sum("counted").alias("counted")
+        F.sum("views").alias("views"), F.sum("counted").alias("counted"), F.sum("rows").alias("rows")
     )
-    return totals.select(
+    # A channel whose every latest row was withdrawn has no latest rows left.
+    return totals.where(F.col("rows") > 0).select(
         "dataset", "channel_title", F.when(F.col("counted") > 0, F.col("views")).cast("long").alias("total_views")
     )
 
