@@ -14,6 +14,7 @@ column; the driver reads back one aggregate number per round.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,41 +51,61 @@ class _RoundTables:
         return out
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000
-) -> DataFrame:
+def _to_smallest_neighbour(links: DataFrame, keys: list[str]) -> DataFrame:
+    """Large star: every node links its larger neighbours to the smallest of its neighbours and itself."""
+    both = links.union(links.select(*keys, F.col("parent").alias("child"), F.col("child").alias("parent")))
+    smallest = both.groupBy(*keys, "child").agg(F.min("parent").alias("_min"))
+    return (
+        both.where(F.col("parent") > F.col("child"))
+        .join(smallest, [*keys, "child"])
+        .select(*keys, F.col("parent").alias("child"), F.least("child", "_min").alias("parent"))
+        .distinct()
+    )
+
+
+def _to_smallest_parent(links: DataFrame, keys: list[str]) -> DataFrame:
+    """Small star: every node links itself and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy(*keys, "child").agg(F.min("parent").alias("_min"))
+    moved = links.join(smallest, [*keys, "child"]).select(*keys, F.col("parent").alias("child"), F.col("_min").alias("parent"))
+    own = smallest.select(*keys, "child", F.col("_min").alias("parent"))
+    return moved.where(F.col("child") != F.col("parent")).union(own).distinct()
+
+
+def component_links(edges: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFrame:
+    """Link every node that has an edge to the smallest node of its component.
+
+    ``edges`` is ``(*keys, src, dst)`` in either direction. Alternating large
+    and small stars: each round keeps the components and flattens their
+    trees, so a chain of n nodes takes a number of rounds that grows with
+    log n. It runs until a round changes nothing. Returns ``(*keys, child,
+    parent)`` with one row per node other than the smallest.
+    """
+    keys = list(keys)
+    tables = _RoundTables(edges.sparkSession, "connected_components")
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        *keys, F.greatest("src", "dst").alias("child"), F.least("src", "dst").alias("parent")
+    )
+    links = tables.round(links.distinct(), 0)
+    before, i = None, 0
+    while True:
+        i += 1
+        links = tables.round(_to_smallest_parent(_to_smallest_neighbour(links, keys), keys), i)
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*keys, "child", "parent"))).first()
+        if now == before or not now[0]:
+            return links
+        before = now
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` is ``(dataset, node)``; ``edges`` is ``(dataset, src, dst)`` in
-    either direction. Min-label propagation: each round a node takes the
-    minimum of its label and its neighbours' labels, until no label changes.
-    Returns ``(dataset, node, component)``.
+    either direction. Returns ``(dataset, node, component)``.
     """
-    both = edges.select("dataset", "src", "dst").union(
-        edges.select("dataset", F.col("dst").alias("src"), F.col("src").alias("dst"))
+    links = component_links(edges).select("dataset", F.col("child").alias("node"), F.col("parent").alias("_parent"))
+    return nodes.select("dataset", "node").distinct().join(links, ["dataset", "node"], "left").select(
+        "dataset", "node", F.coalesce("_parent", "node").alias("component")
     )
-    tables = _RoundTables(nodes.sparkSession, "connected_components")
-    both = tables.write(both.where(F.col("src") != F.col("dst")).distinct(), "edges")
-    labels = tables.write(nodes.select("dataset", "node", F.col("node").alias("label")).distinct(), "nodes")
-    for i in range(max_rounds):
-        incoming = (
-            both.join(labels.select("dataset", F.col("node").alias("src"), "label"), ["dataset", "src"])
-            .groupBy("dataset", F.col("dst").alias("node"))
-            .agg(F.min("label").alias("_incoming"))
-        )
-        labels = tables.round(
-            labels.join(incoming, ["dataset", "node"], "left").select(
-                "dataset",
-                "node",
-                F.least("label", F.coalesce("_incoming", "label")).alias("label"),
-                F.coalesce(F.col("_incoming") < F.col("label"), F.lit(False)).alias("_changed"),
-            ),
-            i,
-        )
-        if labels.where("_changed").limit(1).count() == 0:
-            break
-        labels = labels.drop("_changed")
-    return labels.select("dataset", "node", F.col("label").alias("component"))
 
 
 def pagerank(
