@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendscope.llm.near_duplicates import near_duplicates
+from trendscope.llm.repeated_passages import remove_repeated_passages
 from trendscope.sources.tables import read_table
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose sets of word pairs have a Jaccard similarity of at least 0.8."""
     return near_duplicates(read_table(spark, data_dir, "documents"), width=2)
+
+
+def document_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 or more words that occur more than once."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs, window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
