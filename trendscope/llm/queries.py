@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendscope.llm.near_duplicates import near_duplicates
 from trendscope.llm.repeated_passages import remove_repeated_passages
+from trendscope.llm.source_mixing import mix_sources
 from trendscope.sources.tables import read_table
 
 
@@ -21,3 +22,9 @@ def document_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(docs, window=35).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def document_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document enter a mix of the sources weighed 5, 2, 1 in turn, 1.5 times the corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "shards")
