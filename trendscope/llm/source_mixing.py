@@ -25,6 +25,7 @@ from trendscope.llm.columns import without
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_DOCS = 4096
 SHARD_WORDS = 1 << 24
+FILL_ROUNDS = 5
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, limit: float) -> DataFrame:
@@ -70,7 +71,7 @@ def mix_sources(
     from the source), ``taken`` (words taken from this document) and
     ``shards`` (the output shard of each copy, none if it is left out); input
     columns of these names are replaced. Documents enter whole, so a source
-    misses its target by less than half a document. Rows that share a
+    misses its target by less than a small document. Rows that share a
     ``doc_id`` enter together. A null source is a source of its own. A
     null or blank text has no words. The same input gives the same mix.
     """
@@ -103,46 +104,32 @@ def mix_sources(
     open_words = F.col("_rest") - F.coalesce(F.sum("_words").over(earlier), F.lit(0))
     blocks = blocks.select("_source", "_block", "_passes", "_words", open_words.alias("_open"))
 
-    # The block in which the target falls is taken up to a hash value, and then
-    # the one further document whose size comes closest to what is still missing.
+    # The block in which the target falls is taken in part: the largest documents
+    # that still fit, so that the small ones close the gap.
     split = blocks.where("_open > 0 and _open < _words").select(
         F.col("_source").alias("_split_source"), F.col("_block").alias("_split"), "_open"
     )
     place = _draw(2, "doc_id")
-    up_to = Window.partitionBy("_source").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     inside = (
         thin.join(sources, same_source)
         .join(split, F.col("_source").eqNullSafe(F.col("_split_source")) & (block == F.col("_split")))
         .groupBy("_source", place.alias("_place"), "_open")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("_sum", F.sum("size").over(up_to))
-        .withColumn("_fits", F.col("_sum") <= F.col("_open"))
+        .agg(F.sum("size").alias("_size"))
     )
-    missing = F.col("_open") - F.coalesce(F.max(F.when(F.col("_fits"), F.col("_sum"))).over(Window.partitionBy("_source")), F.lit(0))
-    off = F.abs(F.col("size") - F.col("_missing"))
     cuts = (
-        inside.withColumn("_missing", missing)
+        _fill(inside)
         .groupBy(F.col("_source").alias("_cut_source"))
-        .agg(
-            F.max(F.when(F.col("_fits"), F.col("_place"))).alias("_cut"),
-            F.min(F.when(~F.col("_fits") & (off < F.col("_missing")), F.struct(off, F.col("_place").alias("place"))))["place"].alias("_one"),
-        )
+        .agg(F.collect_list("_place").alias("_chosen"))
     )
-
     drawn = blocks.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")) & (F.col("_open") < F.col("_words")), "left").select(
-        "_source",
-        "_block",
-        "_passes",
-        # Hash value up to which documents enter the last pass; null: none.
-        F.when(F.col("_open") >= F.col("_words"), F.lit((1 << 63) - 1)).when(F.col("_open") > 0, F.col("_cut")).alias("_last"),
-        "_one",
+        "_source", "_block", "_passes", (F.col("_open") >= F.col("_words")).alias("_whole"), "_chosen"
     )
     words = thin.agg(F.sum("size")).first()[0] or 0
     levels = int(words * share // SHARD_WORDS).bit_length()
     placed = _split_among_shards(drawn, levels).select(
-        F.col("_source").alias("_placed_source"), F.col("_block").alias("_placed"), "_last", "_one", "_shards"
+        F.col("_source").alias("_placed_source"), F.col("_block").alias("_placed"), "_whole", "_chosen", "_shards"
     )
-    copies = F.col("_passes") + F.when((place <= F.col("_last")) | (place == F.col("_one")), 1).otherwise(0)
+    copies = F.col("_passes") + F.when(F.col("_whole") | F.array_contains("_chosen", place), 1).otherwise(0)
     return (
         sized.join(sources, same_source)
         .join(placed, F.col("source").eqNullSafe(F.col("_placed_source")) & (block == F.col("_placed")))
@@ -156,9 +143,28 @@ def mix_sources(
     )
 
 
+def _fill(documents: DataFrame) -> DataFrame:
+    """Choose documents of each source that add up to nearly ``_open`` words, never more.
+
+    Largest first: each round takes documents until one does not fit, then
+    drops all that are larger than the gap.
+    """
+    largest_first = Window.partitionBy("_source").orderBy(F.col("_size").desc(), "_place").rowsBetween(Window.unboundedPreceding, 0)
+    source = Window.partitionBy("_source")
+    rest = documents.withColumn("_gap", F.col("_open").cast("double")).withColumn("_taken", F.lit(False))
+    for _ in range(FILL_ROUNDS):
+        candidate = ~F.col("_taken") & (F.col("_size") <= F.col("_gap"))
+        rest = rest.withColumn("_sum", F.when(candidate, F.sum(F.when(candidate, F.col("_size"))).over(largest_first)))
+        fits = F.coalesce(F.col("_sum") <= F.col("_gap"), F.lit(False))
+        rest = rest.withColumn("_taken", F.col("_taken") | fits).withColumn(
+            "_gap", F.col("_gap") - F.coalesce(F.max(F.when(fits, F.col("_sum"))).over(source), F.lit(0))
+        )
+    return rest.where("_taken")
+
+
 def _split_among_shards(blocks: DataFrame, levels: int) -> DataFrame:
     """Deal every pass over a block to one of ``2 ** levels`` shards, half of each node's to either side."""
-    n_passes = F.col("_passes") + F.when(F.coalesce("_last", "_one").isNotNull(), 1).otherwise(0)
+    n_passes = F.col("_passes") + F.when(F.col("_whole") | F.col("_chosen").isNotNull(), 1).otherwise(0)
     draws = blocks.withColumn("_pass", F.explode_outer(F.when(n_passes > 0, F.sequence(F.lit(1), n_passes))))
     draws = draws.withColumn("_node", F.lit(0))
     for level in range(levels):
@@ -168,7 +174,7 @@ def _split_among_shards(blocks: DataFrame, levels: int) -> DataFrame:
             "_node", F.col("_node") * 2 + F.col("_right")
         )
     dealt = F.sort_array(F.collect_list(F.when(F.col("_pass").isNotNull(), F.struct("_pass", "_node"))))
-    return draws.groupBy("_source", "_block", "_last", "_one").agg(F.transform(dealt, lambda x: x["_node"]).alias("_shards"))
+    return draws.groupBy("_source", "_block", "_whole", "_chosen").agg(F.transform(dealt, lambda x: x["_node"]).alias("_shards"))
 
 
 def mixed_documents(mixed: DataFrame, columns: Sequence[str]) -> DataFrame:
