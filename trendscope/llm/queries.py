@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendscope.llm.language_models import held_out, identify_languages, train
 from trendscope.llm.near_duplicates import near_duplicates
+from trendscope.llm.piece_codec import decode_ids, encode_texts
 from trendscope.llm.repeated_passages import remove_repeated_passages
 from trendscope.llm.source_mixing import mix_sources
 from trendscope.sources.tables import read_table
@@ -28,3 +32,29 @@ def document_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document enter a mix of the sources weighed 5, 2, 1 in turn, 1.5 times the corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "shards")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the labels of the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    models = train(docs.where(~held_out(F.col("doc_id"))))
+    return identify_languages(docs.select("doc_id", "text"), models).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "cross_entropy", "accepted"
+    )
+
+
+def piece_model_path() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text they decode to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = decode_ids(encode_texts(docs, piece_model_path()).drop("text"), piece_model_path())
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
