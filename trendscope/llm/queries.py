@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendscope.llm.language_models import held_out, identify_languages, train
 from trendscope.llm.near_duplicates import near_duplicates
 from trendscope.llm.piece_codec import decode_ids, encode_texts
+from trendscope.llm.quality_rules import COUNTS, apply_quality_rules
 from trendscope.llm.repeated_passages import remove_repeated_passages
 from trendscope.llm.source_mixing import mix_sources
 from trendscope.sources.tables import read_table
@@ -58,3 +59,10 @@ def document_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with cutoffs set on the labelled documents of each language."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    judged = apply_quality_rules(docs, read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept")
