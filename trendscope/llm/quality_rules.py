@@ -23,12 +23,11 @@ SEPARATORS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-#: Rule name -> the share of a text that it limits.
-RULES: Mapping[str, tuple[str, str]] = {
-    "symbols": ("n_symbols", "word_chars"),
-    "repeated_words": ("n_repeat_words", "n_words"),
+#: Rule name -> the share of a text that it limits, and the cutoffs that it may have.
+RULES: Mapping[str, tuple[str, str, Sequence[float]]] = {
+    "symbols": ("n_symbols", "word_chars", (0.02, 0.03, 0.05, 0.07, 0.1, 0.15, 0.2, 0.3)),
+    "repeated_words": ("n_repeat_words", "n_words", (0.35, 0.4, 0.45)),
 }
-CUTOFFS: Sequence[float] = (0.02, 0.03, 0.05, 0.07, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7)
 
 
 def _let(value: Column, use) -> Column:
@@ -104,7 +103,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def _share(rule: str) -> Column:
-    part, whole = RULES[rule]
+    part, whole, _ = RULES[rule]
     return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
 
 
@@ -129,28 +128,32 @@ def choose_cutoffs(good: DataFrame, risk: float, error: float) -> DataFrame:
     good. Returns ``stratum`` and a column ``most_<rule>`` for each rule, null
     where no cutoff is safe.
     """
-    cutoffs = F.array(*[F.lit(c) for c in CUTOFFS])
 
-    def passed_by(share: Column) -> Column:
-        return F.size(F.filter(cutoffs, lambda c: share > c)).alias("over")
+    def over(rule: str) -> Column:
+        share, cutoffs = _share(rule), F.array(*[F.lit(c) for c in RULES[rule][2]])
+        return F.struct(F.lit(rule).alias("rule"), F.size(F.filter(cutoffs, lambda c: share > c)).alias("over"))
 
-    passed = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), passed_by(_share(r))) for r in RULES]))
     # How many cutoffs a document is over says all there is to know: count those, not documents.
-    counted = good.select("stratum", passed.alias("p")).groupBy("stratum", "p.rule", "p.over").agg(F.count(F.lit(1)).alias("n"))
-    spread = counted.groupBy("stratum", "rule").agg(
-        F.sum("n").alias("n"), *[F.sum(F.when(F.col("over") > i, F.col("n")).otherwise(0)).alias(f"over_{i}") for i in range(len(CUTOFFS))]
+    counted = (
+        good.select("stratum", F.explode(F.array(*map(over, RULES))).alias("p"))
+        .groupBy("stratum", "p.rule", "p.over")
+        .agg(F.count(F.lit(1)).alias("docs"))
     )
-    tests = F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))) * len(CUTOFFS)
-    tried = spread.withColumn("tests", tests).select(
-        "stratum",
-        "rule",
-        "n",
-        "tests",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("cutoff"), F.col(f"over_{i}").alias("rejected")) for i, c in enumerate(CUTOFFS)])).alias("t"),
+    tests = [
+        F.struct(F.lit(r).alias("rule"), F.lit(i).alias("i"), F.lit(c).alias("cutoff"))
+        for r, (_, _, cutoffs) in RULES.items()
+        for i, c in enumerate(cutoffs)
+    ]
+    tried = (
+        counted.select("*", F.explode(F.array(*tests)).alias("t"))
+        .where("t.rule = rule")
+        .groupBy("stratum", "rule", "t.cutoff")
+        .agg(F.sum("docs").alias("n"), F.sum(F.when(F.col("over") > F.col("t.i"), F.col("docs")).otherwise(0)).alias("rejected"))
+        .withColumn("tests", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))))
     )
-    safe = (F.col("t.rejected") < F.col("n") * risk) & (at_most(F.col("t.rejected"), F.col("n"), risk) <= error / F.col("tests"))
+    safe = (F.col("rejected") < F.col("n") * risk) & (at_most(F.col("rejected"), F.col("n"), risk) <= error / F.col("tests"))
     return tried.where(safe).groupBy("stratum").agg(
-        *[F.min(F.when(F.col("rule") == r, F.col("t.cutoff"))).alias(f"most_{r}") for r in RULES]
+        *[F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"most_{r}") for r in RULES]
     )
 
 

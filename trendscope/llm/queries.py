@@ -13,6 +13,7 @@ from trendscope.llm.piece_codec import decode_ids, encode_texts
 from trendscope.llm.quality_rules import COUNTS, apply_quality_rules
 from trendscope.llm.repeated_passages import remove_repeated_passages
 from trendscope.llm.source_mixing import mix_sources
+from trendscope.llm.url_filters import filter_urls
 from trendscope.sources.tables import read_table
 
 
@@ -66,3 +67,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     judged = apply_quality_rules(docs, read_table(spark, data_dir, "labels"))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept")
+
+
+#: Sites and language folders that a crawl leaves out or keeps; the longest entry that covers a URL decides.
+CRAWL_RULES_SQL = """
+VALUES ('net/', 'block'), ('example.net/en/', 'allow'), ('example.com/de/', 'block'), ('org/fr/', 'allow')
+AS rules(entry, verdict)
+"""
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's URL under the crawl rules."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, spark.sql(CRAWL_RULES_SQL)).drop("url")
