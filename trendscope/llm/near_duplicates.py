@@ -29,9 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendscope.llm.stored import stored
 from trendscope.llm.words import mix, sliding_hashes, whole_groups, word_hashes
 from trendscope.operators.graphs import component_links
-from trendscope.sources.workspace import run_folder
 
 #: MinHash samples: two sets of similarity 0.8 share none of the bands once in a million times.
 BANDS, ROWS = 36, 5
@@ -224,20 +224,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     kept. Repeated rows share a component, and an empty table gives an empty
     result.
     """
-    spark = docs.sparkSession
-    folder = run_folder(spark, "near_duplicates")
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    signed = written(
+    signed = stored(
         docs.mapInArrow(
             _signatures(width), f"doc_id {kind}, n_shingles bigint, set_id binary, bands array<bigint>, sketch binary"
         ),
-        "signatures",
+        "near_duplicates",
     )
     linkable = signed.where("doc_id is not null and set_id is not null")
     classes = linkable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
@@ -247,7 +240,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .distinct()
     )
     crowded = shared.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = written(shared.join(crowded, "bucket").select("bucket", "set_id", "doc_id"), "members")
+    members = stored(shared.join(crowded, "bucket").select("bucket", "set_id", "doc_id"), "near_duplicates")
     sketches = (
         linkable.select("set_id", "doc_id", "sketch")
         .join(members.select("set_id", "doc_id").distinct(), ["set_id", "doc_id"])
@@ -260,12 +253,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         clusters.select("parent", "parent").distinct()
     )
     wanted = clusters.join(classes, "set_id").select("doc_id", "set_id", F.xxhash64("top").alias("bucket"))
-    sets = written(
+    sets = stored(
         docs.join(wanted, "doc_id")
         .select("bucket", "set_id", "text")
         .mapInArrow(_full_sets(width), "bucket bigint, set_id binary, shingles binary")
         .dropDuplicates(["bucket", "set_id"]),
-        "sets",
+        "near_duplicates",
     )
     links = component_links(_linked_in_groups(sets, "shingles", percent), keys=[])
     tops = links.select(F.col("child").alias("set_id"), F.col("parent").alias("top"))

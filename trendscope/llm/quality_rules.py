@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendscope.llm.columns import without
+from trendscope.llm.stored import stored
 
 SEPARATORS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -168,7 +169,7 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     nothing. Returns the ``docs`` columns without ``text`` and with the counts,
     ``base_failed`` and ``kept``.
     """
-    measured = without(measure_texts(docs).drop("text"), ["base_failed", "kept"]).checkpoint()
+    measured = stored(without(measure_texts(docs).drop("text"), ["base_failed", "kept"]), "quality_rules")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     known = labels.where("quality = 1").select("doc_id").distinct()

@@ -14,6 +14,7 @@ from trendscope.llm.quality_rules import COUNTS, apply_quality_rules
 from trendscope.llm.repeated_passages import remove_repeated_passages
 from trendscope.llm.source_mixing import mix_sources
 from trendscope.llm.url_filters import filter_urls
+from trendscope.llm.vector_graphs import nearest_neighbours
 from trendscope.sources.tables import read_table
 
 
@@ -80,3 +81,9 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path and verdict of every page's URL under the crawl rules."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return filter_urls(pages, spark.sql(CRAWL_RULES_SQL)).drop("url")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendscope.llm.columns import without
+from trendscope.llm.stored import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_DOCS = 4096
@@ -77,20 +78,17 @@ def mix_sources(
     """
     docs = without(docs, ["size", "source_size", "target", "taken", "shards"])
     sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    thin = sized.select("doc_id", "source", "size").checkpoint()
+    thin = stored(sized.select("doc_id", "source", "size"), "source_mixing")
     sizes = thin.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs"))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    sources = (
-        source_targets(sizes, weights, share, limit)
-        .select(
-            F.col("source").alias("_source"),
-            "source_size",
-            "target",
-            passes.cast("int").alias("_passes"),
-            F.ceil(F.col("docs") / block_docs).alias("_blocks"),
-        )
-        .checkpoint()
+    targets = source_targets(sizes, weights, share, limit).select(
+        F.col("source").alias("_source"),
+        "source_size",
+        "target",
+        passes.cast("int").alias("_passes"),
+        F.ceil(F.col("docs") / block_docs).alias("_blocks"),
     )
+    sources = stored(targets, "source_mixing")
     block = F.pmod(_draw(1, "doc_id"), "_blocks")
     same_source = F.col("source").eqNullSafe(F.col("_source"))
 

@@ -19,7 +19,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendscope.sources.workspace import run_folder
+from trendscope.llm.stored import stored
 
 BLOCK_BYTES = 32 << 20
 
@@ -66,10 +66,8 @@ def token_counts(spark: SparkSession, folder: str, separator: int, width: int =
     blocks = files.select("path", whole.alias("length")).select(
         "path", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(step).cast("long"))).alias("start")
     )
-    scanned_to = f"{run_folder(spark, 'token_counts')}/blocks"
     schema = "path string, start bigint, ends array<bigint>"
-    blocks.repartition("path", "start").mapInArrow(_separators(separator, width, step), schema).write.parquet(scanned_to)
-    scanned = spark.read.schema(schema).parquet(scanned_to)
+    scanned = stored(blocks.repartition("path", "start").mapInArrow(_separators(separator, width, step), schema), "token_counts")
 
     # The prefix scan sees two numbers per block.
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
