@@ -19,6 +19,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -66,14 +67,24 @@ class PieceCodec:
             self.automaton.add_word(p, p)
         self.automaton.make_automaton()
         self.shorter = {p: next((p[:k] for k in range(len(p) - 1, 0, -1) if p[:k] in self.usable), None) for p in self.usable}
-        lines = "" if any("\n" in p for p in self.scores) else "\n"
-        self.words = re.compile(f"{SPACE}*[^{SPACE}{lines}]+|{SPACE}+" + (f"|{lines}" if lines else ""))
-        self.remembered: dict[str, array] = {}
+        self.words = self._cut_where_no_piece_goes()
+        self.remembered: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         # Bytes above 127 stand as lone surrogates until a whole run of them can be read as UTF-8.
         surface = {"byte": lambda p: bytes([int(p[3:5], 16)]).decode("ascii", "surrogateescape"), "unknown": lambda p: " ⁇ "}
         self.surface = [surface.get(kind, lambda p: p if kind == "text" else "")(p) for p, _, kind in vocabulary]
 
+    def _cut_where_no_piece_goes(self) -> re.Pattern:
+        """Split a text into words, and words from marks such as full stops.
+
+        Letters part from marks except for those that some piece joins with a
+        mark; what holds one of them stays whole up to the next space.
+        """
+        joined = {pair for p in self.scores for pair in pairwise(p) if pair[0].isalnum() != pair[1].isalnum() and pair[0] != SPACE}
+        joining = re.escape("".join(sorted({c for pair in joined for c in pair if c.isalnum()})) + "_")
+        return re.compile(rf"{SPACE}*+(?:[^\W{joining}]++|[^\w{SPACE}]++)(?![{joining}])|{SPACE}*+[^{SPACE}]++|{SPACE}++")
+
     def _merge(self, text: str) -> list[str]:
         """Merge the best-scored pair, the leftmost of equals, until no pair is a piece."""
         parts, scores = list(text), self.scores
@@ -108,18 +119,31 @@ class PieceCodec:
     def pieces(self, word: str) -> list[str]:
         """The pieces of a word; a character outside the vocabulary stands alone."""
         found = [piece for _, piece in self.automaton.iter_long(word)]
-        if sum(map(len, found)) == len(word) and all(map(self._compatible, found, found[1:])):
-            return found
-        open_at = bytearray(b"\1") * (len(word) + 1)
-        out: list[str] = []
-        at, piece = 0, self._longest(word, 0)
-        while at < len(word):
+        if sum(map(len, found)) != len(word):
+            found = []
+        compatible, known = self._compatible, self.pairs.get
+        # The longest pieces stand as far as they are compatible.
+        out, at = found[:1], len(found[0]) if found else 0
+        for piece in found[1:]:
+            fits = known((out[-1], piece))
+            if not (compatible(out[-1], piece) if fits is None else fits):
+                break
+            out.append(piece)
+            at += len(piece)
+        size = len(word)
+        if at == size:
+            return out
+        open_at = bytearray(b"\1") * (size + 1)
+        piece = self._longest(word, at)
+        while at < size:
             end = at + len(piece)
-            if open_at[end] and (not out or self._compatible(out[-1], piece)):
-                out.append(piece)
-                at = end
-                piece = self._longest(word, at) if at < len(word) else ""
-                continue
+            if open_at[end]:
+                fits = known((out[-1], piece)) if out else True
+                if compatible(out[-1], piece) if fits is None else fits:
+                    out.append(piece)
+                    at = end
+                    piece = self._longest(word, at) if at < size else ""
+                    continue
             shorter = self.shorter.get(piece)
             if shorter is None:
                 open_at[at] = 0
@@ -129,27 +153,36 @@ class PieceCodec:
                 piece = shorter
         return out
 
-    def _word(self, word: str) -> array:
-        ids = array("i")
-        for piece in self.pieces(word):
-            known = self.ids.get(piece)
-            if known is None:
-                ids.extend(self.bytes[b] for b in piece.encode())
-            else:
-                ids.append(known)
+    def _word(self, word: str) -> bytes:
+        """The ids of a word as 32-bit integers. The words of the last two rounds are remembered."""
+        ids = self.before.get(word)
+        if ids is None:
+            numbers: list[int] = []
+            for piece in self.pieces(word):
+                known = self.ids.get(piece)
+                if known is None:
+                    numbers.extend(self.bytes[b] for b in piece.encode())
+                else:
+                    numbers.append(known)
+            ids = array("i", numbers).tobytes()
         if len(self.remembered) >= REMEMBERED_WORDS:
-            self.remembered.clear()
+            self.before, self.remembered = self.remembered, {}
         self.remembered[word] = ids
         return ids
 
     def encode(self, text: str) -> array:
         """The ids of a whole text, without begin or end ids."""
-        ids = array("i")
-        if text:
-            known, new = self.remembered.get, self._word
-            for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
-                ids += known(word) or new(word)
-        return ids
+        if not text:
+            return array("i")
+        known, new = self.remembered.get, self._word
+        found = []
+        for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
+            ids = known(word)
+            if ids is None:
+                ids = new(word)
+                known = self.remembered.get
+            found.append(ids)
+        return array("i", b"".join(found))
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; bytes that are not UTF-8 become replacement characters."""
