@@ -20,6 +20,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -61,7 +62,10 @@ class PieceCodec:
         if any(SPACE in p.lstrip(SPACE) for p in self.scores):
             raise ValueError("the model has pieces that span words")
         # A piece that merging its own characters does not give never comes out.
-        self.usable = {p for p in self.scores if self._merge(p) == [p]}
+        merged = {p: self._merge(p) for p in self.scores}
+        self.usable = {p for p, (parts, _, _) in merged.items() if parts == [p]}
+        self.lasts = {p: merged[p][1] for p in self.usable}
+        self.firsts = {p: merged[p][2] for p in self.usable}
         self.automaton = ahocorasick.Automaton()
         for p in self.usable:
             self.automaton.add_word(p, p)
@@ -85,9 +89,15 @@ class PieceCodec:
         joining = re.escape("".join(sorted({c for pair in joined for c in pair if c.isalnum()})) + "_")
         return re.compile(rf"{SPACE}*+(?:[^\W{joining}]++|[^\w{SPACE}]++)(?![{joining}])|{SPACE}*+[^{SPACE}]++|{SPACE}++")
 
-    def _merge(self, text: str) -> list[str]:
-        """Merge the best-scored pair, the leftmost of equals, until no pair is a piece."""
-        parts, scores = list(text), self.scores
+    def _merge(self, text: str) -> tuple[list[str], list[tuple[str, float]], list[tuple[str, float]]]:
+        """Merge the best-scored pair, the leftmost of equals, until no pair is a piece.
+
+        Also returns what stood last and what stood first in the text over
+        time, each with the lowest score of any merge up to the one that
+        absorbed it.
+        """
+        parts, scores, lowest = list(text), self.scores, inf
+        lasts, firsts = [], []
         while len(parts) > 1:
             best, at = None, -1
             for i in range(len(parts) - 1):
@@ -96,18 +106,43 @@ class PieceCodec:
                     best, at = score, i
             if at < 0:
                 break
+            lowest = min(lowest, best)
+            if at == 0:
+                firsts.append((parts[0], lowest))
+            if at == len(parts) - 2:
+                lasts.append((parts[-1], lowest))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        return parts, [*lasts, (parts[-1], -inf)], [*firsts, (parts[0], -inf)]
 
     def _compatible(self, left: str, right: str) -> bool:
+        """Whether merging the characters of two neighbouring pieces gives these pieces again.
+
+        It does unless a pair across the border is merged first. Such a pair
+        must stand at the same time and score higher than the merges that would
+        absorb either side; of equal scores the leftmost goes first.
+        """
         pair = (left, right)
         known = self.pairs.get(pair)
         if known is None:
             if len(self.pairs) >= REMEMBERED_PAIRS:
                 self.pairs.clear()
-            known = self.pairs[pair] = self._merge(left + right) == [left, right]
+            known = self.pairs[pair] = self._stay_apart(self.lasts.get(left) or [(left, -inf)], self.firsts.get(right) or [(right, -inf)])
         return known
 
+    def _stay_apart(self, lasts: list[tuple[str, float]], firsts: list[tuple[str, float]]) -> bool:
+        i = j = 0
+        while True:
+            (last, until_last), (first, until_first) = lasts[i], firsts[j]
+            score = self.scores.get(last + first)
+            if score is not None and score > until_last and score >= until_first:
+                return False
+            if until_last == until_first == -inf:
+                return True
+            if until_last >= until_first:
+                i += 1
+            else:
+                j += 1
+
     def _longest(self, word: str, at: int) -> str:
         """The longest piece at a position, or its one character where there is none."""
         for end, piece in self.automaton.iter_long(word, at):
