@@ -129,9 +129,11 @@ def _level(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def fit(words: dict[str, Counter]) -> LanguageModels:
     """Fit one model per language on its word counts."""
-    languages = sorted(words)
-    vocabulary = sorted(set().union(*words.values())) if words else []
-    times = np.array([[words[lang][w] for lang in languages] for w in vocabulary], np.float64).reshape(-1, len(languages))
+    languages = sorted(lang for lang, found in words.items() if found)
+    if not languages:
+        return LanguageModels([], [], (np.zeros(0, np.uint64), np.zeros((0, 0))), np.zeros((0, 4)), 1.0)
+    vocabulary = sorted(set().union(*words.values()))
+    times = np.array([[words[lang][w] for lang in languages] for w in vocabulary], np.float64)
     windows, lengths = _windows(vocabulary)
     counts = np.repeat(times, lengths, axis=0)
     levels = []

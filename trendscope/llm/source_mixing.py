@@ -72,7 +72,8 @@ def mix_sources(
     from the source), ``taken`` (words taken from this document) and
     ``shards`` (the output shard of each copy, none if it is left out); input
     columns of these names are replaced. Documents enter whole, so a source
-    misses its target by less than a small document. Rows that share a
+    stays below its target by less than the smallest document left out of its
+    last block. Rows that share a
     ``doc_id`` enter together. A null source is a source of its own. A
     null or blank text has no words. The same input gives the same mix.
     """
