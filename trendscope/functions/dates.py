@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text shape of a trending date: two digits each for year, day and month.
-TRENDING_DATE_SHAPE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}$"
+TRENDING_DATE_SHAPE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}\z"
 
 
 

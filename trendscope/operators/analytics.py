@@ -13,7 +13,7 @@ from trendscope.operators.videos import VIDEO, latest_snapshots
 from trendscope.operators.weekly import video_week_gains
 
 # ISO-8601 instant in UTC with optional fraction: 2020-09-15T00:46:06.000Z
-ISO_UTC_INSTANT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]+)?)Z$"
+ISO_UTC_INSTANT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]+)?)Z\z"
 
 
 def parse_utc_instant(text: Column | str) -> Column:

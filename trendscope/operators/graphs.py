@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +114,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Weighted PageRank per dataset over an undirected graph, iterated to the fixed point.
 
@@ -121,7 +121,7 @@ def pagerank(
     weight)``, each undirected edge once. A node passes rank to neighbours in
     proportion to edge weight; nodes without edges spread theirs evenly over
     all nodes; teleport is uniform. Ranks of a dataset sum to 1. Iteration
-    stops when no rank moves by more than ``tolerance``. Returns
+    stops when no rank moves by more than the share ``tolerance`` of itself. Returns
     ``(dataset, node, rank)``.
     """
     directed = edges.select("dataset", "src", "dst", "weight").union(
@@ -145,7 +145,7 @@ def pagerank(
         "nodes",
     )
     ranks = base.select("dataset", "node", (F.lit(1.0) / F.col("_n")).alias("rank"))
-    for i in range(max_rounds):
+    for i in count():
         dangling_mass = (
             ranks.join(base.where("_dangling").select("dataset", "node"), ["dataset", "node"])
             .groupBy("dataset")
@@ -163,7 +163,7 @@ def pagerank(
             base.join(incoming, ["dataset", "node"], "left")
             .join(dangling_mass, ["dataset"], "left")
             .join(ranks.select("dataset", "node", F.col("rank").alias("_before")), ["dataset", "node"])
-            .select("dataset", "node", new_rank.alias("rank"), F.abs(new_rank - F.col("_before")).alias("_delta")),
+            .select("dataset", "node", new_rank.alias("rank"), F.abs(new_rank / F.col("_before") - 1).alias("_delta")),
             i,
         )
         delta = ranks.agg(F.max("_delta").alias("d")).first()["d"]
@@ -177,7 +177,6 @@ def clique_pagerank(
     members: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """PageRank of the graph in which every group is a clique, without building its edges.
 
@@ -201,7 +200,7 @@ def clique_pagerank(
     counts = nodes.groupBy("dataset").agg(F.count(F.lit(1)).cast("double").alias("_n"))
     base = tables.write(nodes.join(counts, ["dataset"]), "nodes")
     ranks = base.select("dataset", "node", (F.lit(1.0) / F.col("_n")).alias("rank"))
-    for i in range(max_rounds):
+    for i in count():
         share = ranks.join(base, ["dataset", "node"]).select(
             "dataset", "node", "rank", "_w", "_deg", "_n",
             F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0)).alias("_x"),
@@ -226,7 +225,7 @@ def clique_pagerank(
         ranks = tables.round(
             share.join(into, ["dataset", "node"], "left")
             .join(dangling, ["dataset"], "left")
-            .select("dataset", "node", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("_delta")),
+            .select("dataset", "node", new_rank.alias("rank"), F.abs(new_rank / F.col("rank") - 1).alias("_delta")),
             i,
         )
         delta = ranks.agg(F.max("_delta").alias("d")).first()["d"]

@@ -56,8 +56,10 @@ def write_channel_history(spark: SparkSession, snapshots: DataFrame, table_dir:
     days_dir, history_dir = f"{table_dir}/days", f"{table_dir}/history"
     days = day_titles(snapshots)
     days.write.mode("overwrite").partitionBy("dataset").parquet(days_dir)
-    versions_from_days(spark.read.parquet(days_dir)).write.mode("overwrite").partitionBy("dataset").parquet(history_dir)
-    return spark.read.parquet(history_dir).select(*HISTORY_COLUMNS)
+    versions = versions_from_days(spark.read.schema(days.schema).parquet(days_dir))
+    versions.write.mode("overwrite").partitionBy("dataset").parquet(history_dir)
+    # Folder names carry no types: a dataset named 007 stays text only under a declared schema.
+    return spark.read.schema(versions.schema).parquet(history_dir).select(*HISTORY_COLUMNS)
 
 
 def extend_channel_history(spark: SparkSession, snapshots: DataFrame, table_dir: str) -> DataFrame:
@@ -76,13 +78,13 @@ def extend_channel_history(spark: SparkSession, snapshots: DataFrame, table_dir:
     incoming = day_titles(snapshots)
     touched = incoming.select(*VIDEO).distinct()
     datasets = incoming.select("dataset").distinct()
-    old_days = spark.read.parquet(days_dir).join(datasets, ["dataset"], "left_semi").select(*incoming.columns)
+    old_days = spark.read.schema(incoming.schema).parquet(days_dir).join(datasets, ["dataset"], "left_semi").select(*incoming.columns)
     days = first_row_per_group(old_days.unionByName(incoming), DAY_KEY, DAY_TITLE_ORDER, ["channel_title", "ingested_at"])
     days = days.checkpoint(eager=True)
     rebuilt = versions_from_days(days.join(touched, VIDEO, "left_semi"))
-    kept = spark.read.parquet(history_dir).join(datasets, ["dataset"], "left_semi").join(touched, VIDEO, "left_anti")
+    kept = spark.read.schema(rebuilt.schema).parquet(history_dir).join(datasets, ["dataset"], "left_semi").join(touched, VIDEO, "left_anti")
     history = kept.select(*HISTORY_COLUMNS).unionByName(rebuilt.select(*HISTORY_COLUMNS)).checkpoint(eager=True)
     dynamic = {"partitionOverwriteMode": "dynamic"}
     days.write.mode("overwrite").options(**dynamic).partitionBy("dataset").parquet(days_dir)
     history.write.mode("overwrite").options(**dynamic).partitionBy("dataset").parquet(history_dir)
-    return spark.read.parquet(history_dir).select(*HISTORY_COLUMNS)
+    return spark.read.schema(rebuilt.schema).parquet(history_dir).select(*HISTORY_COLUMNS)

@@ -38,7 +38,8 @@ def quarantine_bad_snapshots(spark: SparkSession, data_dir: str, output_dir: str
         "reason",
     )
     rejected.write.mode("overwrite").partitionBy("reason").parquet(target)
-    return spark.read.parquet(target).select(*rejected.columns)
+    # With the schema declared, a table without bad rows reads as an empty one.
+    return spark.read.schema(rejected.schema).parquet(target).select(*rejected.columns)
 
 
 def parse_trending_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,11 +30,12 @@ _RECORD_SCHEMA = "file_name string, record bigint, " + ", ".join(f"{c} string" f
 _INVENTORY_SCHEMA = "file_name string, header array<string>, missing array<string>, records bigint"
 
 # Digits only, with an optional sign: anything else (such as "n/a") is NULL.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _rows(content: str) -> tuple[list[str], Iterator[list[str]]]:
     text = content[1:] if content.startswith("\ufeff") else content
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as its file
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
     header = next(reader, [])
     return header, (r for r in reader if r)
