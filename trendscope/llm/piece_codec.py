@@ -67,7 +67,8 @@ class PieceCodec:
         self.lasts = {p: merged[p][1] for p in self.usable}
         self.firsts = {p: merged[p][2] for p in self.usable}
         self.automaton = ahocorasick.Automaton()
-        for p in self.usable:
+        # A node's branches are searched in the order of insertion: frequent pieces have small ids.
+        for p in sorted(self.usable, key=self.ids.__getitem__):
             self.automaton.add_word(p, p)
         self.automaton.make_automaton()
         self.shorter = {p: next((p[:k] for k in range(len(p) - 1, 0, -1) if p[:k] in self.usable), None) for p in self.usable}
@@ -255,7 +256,7 @@ def _decode(vocabulary: tuple) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary)
         for batch in batches:
-            texts = [None if x.as_py() is None else codec.decode(x.values.to_pylist()) for x in batch.column("ids")]
+            texts = [codec.decode(x.values.drop_null().to_numpy().tolist()) if x.is_valid else None for x in batch.column("ids")]
             yield _row(batch, "decoded", pa.array(texts, pa.string()))
 
     return run
@@ -275,6 +276,9 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def decode_ids(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add ``decoded``, the text of each ``ids`` array; null ids give null. A column named ``decoded`` is replaced."""
+    """Add ``decoded``, the text of each ``ids`` array; a null array gives null, a null id nothing.
+
+    A column named ``decoded`` is replaced.
+    """
     docs = without(docs, ["decoded"])
     return docs.mapInArrow(_decode(read_vocabulary(model_path)), _with(docs, "decoded string"))
