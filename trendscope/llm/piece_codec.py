@@ -32,6 +32,7 @@ from trendscope.llm.columns import without
 SPACE = "▁"
 REMEMBERED_WORDS = 200_000
 REMEMBERED_PAIRS = 400_000
+ROWS_AT_ONCE = 256
 
 
 def read_vocabulary(path: str) -> tuple[tuple[str, float, str], ...]:
@@ -234,6 +235,13 @@ def _codec(vocabulary: tuple[tuple[str, float, str], ...]) -> PieceCodec:
     return PieceCodec(vocabulary)
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds the results of few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _row(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, name])
 
@@ -241,7 +249,7 @@ def _row(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
 def _encode(vocabulary: tuple) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary)
-        for batch in batches:
+        for batch in _in_parts(batches):
             ids, ends = array("i"), [0]
             for text in batch.column("text"):
                 ids += codec.encode(text.as_py() or "")
@@ -255,7 +263,7 @@ def _encode(vocabulary: tuple) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 def _decode(vocabulary: tuple) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary)
-        for batch in batches:
+        for batch in _in_parts(batches):
             texts = [codec.decode(x.values.drop_null().to_numpy().tolist()) if x.is_valid else None for x in batch.column("ids")]
             yield _row(batch, "decoded", pa.array(texts, pa.string()))
 
