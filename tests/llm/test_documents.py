@@ -153,6 +153,26 @@ def test_cutoffs_need_enough_labels_and_spare_good_documents(spark):
     assert kept == set(range(605))
 
 
+def test_strata_with_few_labels_use_the_cutoffs_of_all(spark):
+    from pyspark.sql import functions as F
+
+    # Per language: clean texts labelled good, texts of symbols labelled good, and unlabelled junk.
+    sizes = {"en": (400, 0, 3), "fr": (260, 0, 3), "es": (30, 0, 3), "new": (0, 0, 3), None: (0, 0, 3), "signs": (0, 3, 3)}
+    rows, good, junk = [], [], {}
+    for lang, (clean, odd, bad) in sizes.items():
+        for k in range(clean + odd + bad):
+            mark = "" if k < clean else "#$"
+            rows.append((len(rows), " ".join(f"{mark}{lang}{k}x{i}" for i in range(60)), lang))
+            (good if k < clean + odd else junk.setdefault(lang, [])).append(len(rows) - 1)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in good], "doc_id bigint, quality int")
+    got = apply_quality_rules(docs, labels)
+    assert got.columns == ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    # Where good texts are full of symbols, the cutoff of the other languages is not used.
+    assert sorted(r.doc_id for r in got.where("kept").collect()) == sorted(good + junk["signs"])
+    assert got.where(F.col("lang").isNull()).count() == 3
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     syllables = {"x": ["the", "ing", "and", "er"], "y": ["ung", "sch", "ein", "ä"]}

@@ -4,10 +4,13 @@ Every step is a DataFrame expression. Texts are measured by a few counts. For
 each rule, a ratio of two counts, labelled documents test a row of possible
 cutoffs in each stratum: the exact binomial distribution gives the probability
 of seeing so few good documents rejected if the true share were at the allowed
-risk. A cutoff holds if that probability is below the allowed error divided by
-the number of tests made in all strata, so all chosen cutoffs hold together
-with the stated confidence. The strictest cutoff that holds is used; where none
-does, the rule is off in that stratum.
+risk. The cutoffs are tested from the loosest to the strictest, up to the first
+that does not hold, so the allowed error is divided among rules and strata
+only. All chosen cutoffs hold together with the stated confidence.
+
+A stratum whose own labels prove no cutoff takes the strictest one that holds
+for all strata together, unless its own labels speak against it. That cutoff is
+proven for the pool of all strata, not for the single stratum.
 """
 
 from __future__ import annotations
@@ -123,11 +126,12 @@ def at_most(k: Column, n: Column, risk: float) -> Column:
 
 
 def choose_cutoffs(good: DataFrame, risk: float, error: float) -> DataFrame:
-    """The strictest safe cutoff for each stratum and rule.
+    """The strictest safe cutoff for each stratum and rule, and for the pool of all strata.
 
     ``good`` has ``stratum`` and the counts of documents that are known to be
-    good. Returns ``stratum`` and a column ``most_<rule>`` for each rule, null
-    where no cutoff is safe.
+    good. Returns ``pooled``, ``stratum`` and a column ``most_<rule>`` for each
+    rule, null where no cutoff is safe. The row of the pool, for strata without
+    labels, has ``pooled`` true and no stratum.
     """
 
     def over(rule: str) -> Column:
@@ -145,16 +149,27 @@ def choose_cutoffs(good: DataFrame, risk: float, error: float) -> DataFrame:
         for r, (_, _, cutoffs) in RULES.items()
         for i, c in enumerate(cutoffs)
     ]
+    rejected, n = F.col("rejected"), F.col("n")
     tried = (
-        counted.select("*", F.explode(F.array(*tests)).alias("t"))
+        counted.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("pooled"))
+        .withColumn("stratum", F.when(~F.col("pooled"), F.col("stratum")))
+        .select("*", F.explode(F.array(*tests)).alias("t"))
         .where("t.rule = rule")
-        .groupBy("stratum", "rule", "t.cutoff")
+        .groupBy("pooled", "stratum", "rule", "t.i", "t.cutoff")
         .agg(F.sum("docs").alias("n"), F.sum(F.when(F.col("over") > F.col("t.i"), F.col("docs")).otherwise(0)).alias("rejected"))
-        .withColumn("tests", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))))
+        .withColumn("rows", F.sum(F.when(F.col("i") == 0, 1).otherwise(0)).over(Window.partitionBy(F.lit(1))))
+        # A looser cutoff rejects no more, so it holds wherever a stricter one does: the order of tests needs no walk.
+        .withColumn("safe", (rejected < n * risk) & (at_most(rejected, n, risk) <= error / F.col("rows")))
+        .withColumn("safe_in_pool", F.max(F.col("pooled") & F.col("safe")).over(Window.partitionBy("rule", "i")))
+        .withColumn("refuted", (rejected > n * risk) & (at_most(rejected - 1, n, risk) > 1 - error))
     )
-    safe = (F.col("rejected") < F.col("n") * risk) & (at_most(F.col("rejected"), F.col("n"), risk) <= error / F.col("tests"))
-    return tried.where(safe).groupBy("stratum").agg(
-        *[F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"most_{r}") for r in RULES]
+
+    def strictest(rule: str, holds: Column) -> Column:
+        return F.min(F.when((F.col("rule") == rule) & holds, F.col("cutoff")))
+
+    borrowed = F.col("safe_in_pool") & ~F.col("refuted")
+    return tried.groupBy("pooled", "stratum").agg(
+        *[F.coalesce(strictest(r, F.col("safe")), strictest(r, borrowed)).alias(f"most_{r}") for r in RULES]
     )
 
 
@@ -165,20 +180,22 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     its words in repeated runs. For the rest, ``labels`` (``doc_id``,
     ``quality``: 1 for good) sets cutoffs per stratum such that, with
     probability ``1 - error``, no rule rejects more than a share ``risk`` of
-    good documents in any stratum. A stratum with too few labels rejects
-    nothing. Returns the ``docs`` columns without ``text`` and with the counts,
-    ``base_failed`` and ``kept``.
+    good documents in any stratum with enough labels. Strata with too few or no
+    labels use cutoffs for which the same holds in all strata together. Returns
+    the ``docs`` columns without ``text`` and with the counts, ``base_failed``
+    and ``kept``.
     """
     measured = stored(without(measure_texts(docs).drop("text"), ["base_failed", "kept"]), "quality_rules")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     known = labels.where("quality = 1").select("doc_id").distinct()
     good = measured.where(~F.col("base_failed")).join(known, "doc_id", "left_semi").withColumn("stratum", F.col(stratum))
-    cutoffs = choose_cutoffs(good, risk, error)
-    over = [F.coalesce(_share(r) > F.col(f"most_{r}"), F.lit(False)) for r in RULES]
-    rejected = over[0]
-    for o in over[1:]:
-        rejected = rejected | o
-    return measured.join(cutoffs, F.col(stratum).eqNullSafe(F.col("stratum")), "left").select(
-        *measured.columns, (~F.col("base_failed") & ~rejected).alias("kept")
-    )
+    cutoffs = stored(choose_cutoffs(good, risk, error), "quality_cutoffs")
+    own = cutoffs.where(~F.col("pooled")).select("stratum", F.struct(*[f"most_{r}" for r in RULES]).alias("own"))
+    pool = cutoffs.where("pooled").agg(F.struct(*[F.min(f"most_{r}").alias(f"most_{r}") for r in RULES]).alias("pool"))
+    most = F.when(F.col("own").isNotNull(), F.col("own")).otherwise(F.col("pool"))
+    rejected = F.lit(False)
+    for r in RULES:
+        rejected = rejected | F.coalesce(_share(r) > most[f"most_{r}"], F.lit(False))
+    judged = measured.join(F.broadcast(own), F.col(stratum).eqNullSafe(F.col("stratum")), "left").crossJoin(F.broadcast(pool))
+    return judged.select(*measured.columns, (~F.col("base_failed") & ~rejected).alias("kept"))
