@@ -192,6 +192,25 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, empty).collect()} == {"und"}
 
 
+def _syllable_texts(seed):
+    """A function that makes up texts in one of three languages."""
+    rng = random.Random(seed)
+    syllables = {"x": ["the", "ing", "and", "er"], "y": ["ung", "sch", "ein", "ä"], "z": ["gni", "eht", "dna", "uhc"]}
+    return lambda lang, words=60: " ".join("".join(rng.choices(syllables[lang], k=rng.randint(1, 3))) for _ in range(words))
+
+
+@pytest.mark.parametrize("common", [100, 3])
+def test_texts_of_a_language_with_three_labels_are_accepted(spark, common):
+    text = _syllable_texts(2)
+    labelled = [(i, text(lang), lang) for i, lang in enumerate("x" * common + "y" * common + "z" * 3)]
+    models = train(spark.createDataFrame(labelled, "doc_id bigint, text string, lang string"))
+    docs = spark.createDataFrame([(text(lang), lang) for lang in "xyz" * 20] + [("жж " * 50, None)], "text string, lang string")
+    got = identify_languages(docs, models).collect()
+    assert all(r.accepted and r.lang_pred == r.lang for r in got if r.lang)
+    # With languages of the same letters to compare with, a text in unknown letters is still unlike all of them.
+    assert common == 3 or not any(r.accepted for r in got if not r.lang)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(docs).count() == 0

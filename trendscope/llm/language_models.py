@@ -201,17 +201,18 @@ class Scorer:
 
 def _calibrate(models: LanguageModels, entropies: np.ndarray, letters: np.ndarray, truth: np.ndarray) -> None:
     """Set each language's usual cross-entropy and the sharpness of scores from texts not fitted on."""
-    own = entropies[np.arange(len(truth)), truth]
-    for k in range(len(models.languages)):
-        e, n = own[truth == k], letters[truth == k]
-        if len(e) < 2:
-            models.usual[k] = np.inf, 0, 0, np.inf
-            continue
+    known = np.bincount(truth, minlength=len(models.languages)) > 1
+    for k in np.flatnonzero(known):
+        own = truth == k
+        e, n, others = entropies[own, k], letters[own], entropies[~own, k]
         mean = np.median(e)
         off = (e - mean) ** 2
         per_letter = np.median(off * n) / 0.45  # the median of a squared deviation is 0.45 of its mean
-        others = entropies[truth != k, k]
         models.usual[k] = mean, off.mean(), per_letter, np.median(others) if len(others) else 2 * mean
+    for k in np.flatnonzero(~known):
+        # Too few own texts: accept what is no further off than texts in other languages, or all if there are none.
+        most = entropies[truth != k, k].max() if known.any() else np.inf
+        models.usual[k] = most, 0, np.median(models.usual[known, 2]) if known.any() else 0, most
     margins = entropies - entropies.min(axis=1, keepdims=True) if len(truth) else np.zeros((0, 1))
 
     def loss(s: float) -> float:
@@ -224,8 +225,8 @@ def train(labelled: DataFrame) -> LanguageModels:
     """Fit and calibrate models on a sample of labelled texts (``doc_id``, ``text``, ``lang``).
 
     At most about ``SAMPLE_TEXTS`` texts per language of up to
-    ``SAMPLE_CHARS`` characters are used, chosen by the hash of their id; one
-    in five calibrates, the others are fitted on. Rows with a null language,
+    ``SAMPLE_CHARS`` characters are used, chosen by the hash of their id; every
+    fifth of a language calibrates, the others are fitted on. Rows with a null language,
     id or text are not used. The number of languages must fit the driver.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
@@ -239,14 +240,19 @@ def train(labelled: DataFrame) -> LanguageModels:
     rows = [(r["doc_id"], r["text"], r["lang"]) for r in sample.select("doc_id", "text", "lang").collect()]
     rows.sort(key=lambda r: (r[2], str(r[0]), r[1]))
     words: dict[str, Counter] = {}
-    for i, (_, text, lang) in enumerate(rows):
-        if i % 5:
+    met: Counter = Counter()
+    held = []
+    for _, text, lang in rows:
+        met[lang] += 1
+        if met[lang] % 5:
             words.setdefault(lang, Counter()).update(letter_words(text))
+        else:
+            held.append((text, lang))
     models = fit(words)
     place = {lang: k for k, lang in enumerate(models.languages)}
-    held = [r for r in rows[::5] if r[2] in place and letter_words(r[1])]
-    entropies, letters = Scorer(models)([r[1] for r in held])
-    _calibrate(models, entropies, letters, np.array([place[r[2]] for r in held], np.int64))
+    held = [(text, lang) for text, lang in held if lang in place and letter_words(text)]
+    entropies, letters = Scorer(models)([text for text, _ in held])
+    _calibrate(models, entropies, letters, np.array([place[lang] for _, lang in held], np.int64))
     return models
 
 
@@ -262,7 +268,8 @@ def _predict(models: LanguageModels) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 score = 1 / np.exp(-models.sharpness * (entropies - low[:, None])).sum(axis=1)
                 usual, variance, per_letter, others = models.usual[best].T
                 spread = REJECT_DEVIATIONS * np.sqrt(variance + per_letter / np.maximum(letters, 1))
-                accepted = (letters > 0) & (low <= np.maximum(usual + spread, usual + REJECT_FROM * (others - usual)))
+                apart = np.subtract(others, usual, out=np.zeros(len(usual)), where=np.isfinite(usual))
+                accepted = (letters > 0) & (low <= usual + np.maximum(spread, REJECT_FROM * apart))
             else:
                 best, low, score = np.zeros(len(letters), np.int64), np.zeros(len(letters)), np.zeros(len(letters))
                 accepted = np.zeros(len(letters), bool)
