@@ -211,6 +211,15 @@ def test_texts_of_a_language_with_three_labels_are_accepted(spark, common):
     assert common == 3 or not any(r.accepted for r in got if not r.lang)
 
 
+def test_a_language_of_only_long_texts_is_learned(spark):
+    text = _syllable_texts(4)
+    labelled = [(i, text(lang, 6000 if lang == "z" else 60), lang) for i, lang in enumerate("xyz" * 10)]
+    assert min(len(t) for _, t, lang in labelled if lang == "z") > 20_000
+    models = train(spark.createDataFrame(labelled, "doc_id bigint, text string, lang string"))
+    docs = spark.createDataFrame([(text(lang, 200), lang) for lang in "xyz" * 10], "text string, lang string")
+    assert all(r.accepted and r.lang_pred == r.lang for r in identify_languages(docs, models).collect())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(docs).count() == 0

@@ -28,7 +28,7 @@ from trendscope.llm.columns import without
 from trendscope.llm.words import mix
 
 ORDER = 4
-#: Labelled texts per language to learn from, and the longest one used: the sample's size bound.
+#: Labelled texts per language to learn from, and how much of each is used: the sample's size bound.
 SAMPLE_TEXTS = 600
 SAMPLE_CHARS = 20_000
 #: Standard deviations above a language's usual cross-entropy at which a text is rejected.
@@ -224,12 +224,12 @@ def _calibrate(models: LanguageModels, entropies: np.ndarray, letters: np.ndarra
 def train(labelled: DataFrame) -> LanguageModels:
     """Fit and calibrate models on a sample of labelled texts (``doc_id``, ``text``, ``lang``).
 
-    At most about ``SAMPLE_TEXTS`` texts per language of up to
-    ``SAMPLE_CHARS`` characters are used, chosen by the hash of their id; every
+    At most about ``SAMPLE_TEXTS`` texts per language are used, chosen by the
+    hash of their id, and the first ``SAMPLE_CHARS`` characters of each; every
     fifth of a language calibrates, the others are fitted on. Rows with a null language,
     id or text are not used. The number of languages must fit the driver.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.length("text") > 0))
     counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return fit({})
@@ -237,7 +237,7 @@ def train(labelled: DataFrame) -> LanguageModels:
     most = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, min(spread, spread * SAMPLE_TEXTS // n))])
     # No language may send much more than its share, even where ids repeat.
     sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(spread)) < most[F.col("lang")]).limit(2 * SAMPLE_TEXTS * len(counts))
-    rows = [(r["doc_id"], r["text"], r["lang"]) for r in sample.select("doc_id", "text", "lang").collect()]
+    rows = [(r["doc_id"], r["text"], r["lang"]) for r in sample.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang").collect()]
     rows.sort(key=lambda r: (r[2], str(r[0]), r[1]))
     words: dict[str, Counter] = {}
     met: Counter = Counter()
