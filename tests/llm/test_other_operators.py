@@ -112,3 +112,19 @@ def test_neighbours_equal_brute_force(spark):
         assert all(score == pytest.approx(scores[i], abs=1e-12) for _, i, score in best)
         hits += len({i for _, i, _ in best} & set(order))
     assert hits >= 0.9 * 10 * len(got)
+
+
+def test_neighbours_beside_very_long_vectors(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(1500, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[[3, 4, 5, 6]] *= np.array([[1e3], [1e4], [1e15], [1e20]])
+    vectors[7] *= 1e-20
+    vectors = vectors.astype(np.float32).astype(np.float64)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    got = {}
+    for r in nearest_neighbours(rows, F.col("vec_id") % 20 == 5, k=10).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(got) == set(range(5, 1500, 20))
+    hits = sum(len(got[q] & set([i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:10])) for q in got)
+    assert hits >= 0.95 * 10 * len(got)

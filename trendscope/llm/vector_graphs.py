@@ -1,6 +1,7 @@
 """Nearest neighbours by inner product, from one small-world graph per shard.
 
-Vectors fall into shards of bounded size by their hash. Each shard holds a
+Vectors fall into bands of like length, and by their hash into shards of bounded
+size within each band. Each shard holds a
 hierarchical navigable small-world graph: nodes are sorted by level, so the
 graph of each level is one flat array of neighbour numbers over the first so
 many nodes. Searches walk down the levels and then keep a beam of the best
@@ -8,12 +9,14 @@ nodes; the walks of many queries advance together. A query goes to every shard
 and the shards' best results are merged.
 
 Equal vectors are one node. To search by inner product, each vector gets one
-more component that brings all of a shard's vectors to the same length.
+more component that brings all of a shard's vectors to the same length. As
+lengths within a shard are alike, that component never outweighs the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -134,7 +137,9 @@ def _descend(vectors: np.ndarray, upper: list[np.ndarray], queries: np.ndarray)
 
 
 def _same_length(vectors: np.ndarray) -> np.ndarray:
-    squares = (vectors.astype(np.float64) ** 2).sum(axis=1)
+    """Vectors scaled together, so that single precision holds them, with the component that evens out their lengths."""
+    vectors = vectors / np.abs(vectors).max()
+    squares = (vectors**2).sum(axis=1)
     return np.column_stack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))]).astype(np.float32)
 
 
@@ -165,7 +170,8 @@ def _search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             vectors = np.frombuffer(row["vectors"], np.float64).reshape(-1, row["dimensions"])
             graphs = [np.frombuffer(g, np.int32).reshape(-1, 2 * LINKS) for g in row["neighbours"]]
             flat, wanted = _same_length(vectors), _lists(queries.column("vector"))
-            padded = np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32)
+            scaled = wanted / np.abs(wanted).max(axis=1, keepdims=True)
+            padded = np.column_stack([scaled, np.zeros(len(wanted))]).astype(np.float32)
             found, _ = beam_search(flat, graphs[0], padded, _descend(flat, graphs[1:], padded), SEARCH_BEAM)
             for query, vector, nodes in zip(queries.column("query_id").to_pylist(), wanted, found, strict=True):
                 nodes = nodes[nodes >= 0]
@@ -187,6 +193,12 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _band(vector: Column) -> Column:
+    """The exponent of the power of two nearest to a vector's length."""
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
+    return F.round(F.log2(F.greatest(F.least(squares, F.lit(1e300)), F.lit(1e-300))) / 2).cast("int")
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` rows with the largest inner product with each query row, among all rows but its own.
 
@@ -202,7 +214,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         F.col("embedding").cast("array<double>").alias("vector"),
         is_query.alias("is_query"),
     ).distinct()
-    shards = rows.count() // SHARD_VECTORS + 1
+    lengths = rows.groupBy(_band(F.col("vector")).alias("band")).agg(F.count(F.lit(1)).alias("n")).collect()
+    bands = {r["band"]: r["n"] // SHARD_VECTORS + 1 for r in lengths} or {0: 1}
+    shards = sum(bands.values())
+    firsts = dict(zip(bands, accumulate(bands.values(), initial=0)))
+    place = F.create_map(*[x for b, n in bands.items() for x in (F.lit(b), F.struct(F.lit(firsts[b]).alias("first"), F.lit(n).alias("shards")))])
     dimensions = F.size("vector").alias("dimensions")
 
     # Of equal vectors, the k smallest ids and one for the query's own are all that any result can show.
@@ -212,7 +228,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         .where(F.col("copy") <= k + 1)
         .groupBy("vector")
         .agg(F.sort_array(F.collect_list("vec_id")).alias("members"))
-        .select(F.pmod(F.xxhash64("vector"), F.lit(shards)).alias("shard"), dimensions, "vector", "members")
+        .withColumn("band", place[_band(F.col("vector"))])
+        .select((F.col("band.first") + F.pmod(F.xxhash64("vector"), F.col("band.shards"))).alias("shard"), dimensions, "vector", "members")
     )
     schema = "shard bigint, dimensions int, vectors binary, members array<array<bigint>>, neighbours array<binary>"
     index = stored(nodes.groupBy("shard", "dimensions").applyInArrow(_build, schema), "vector_graphs")
