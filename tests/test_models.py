@@ -59,3 +59,23 @@ def test_similar_videos_cluster_across_datasets(spark):
     got = {(r.dataset, r.video_id): (r.cluster, r.cluster_size) for r in similar_video_clusters(df).collect()}
     assert got[("USvideos", "a")] == got[("GBvideos", "b")] == got[("USvideos", "c")] == ("GBvideos/b", 3)
     assert got[("USvideos", "d")] == ("USvideos/d", 1)
+
+
+def test_every_tag_has_a_vector_and_every_similar_pair_a_cluster(spark):
+    import datetime as dt
+
+    from trendscope.operators.models import similar_video_clusters, tag_embeddings
+    from trendscope.sources.schemas import SNAPSHOT_SCHEMA
+    from trendscope.sources.snapshots import usable_snapshots
+
+    # Made-up pairs of videos that share six of ten title words, and videos with a single tag that no other has.
+    rows = []
+    for i in range(1000):
+        for side in "ab":
+            title = " ".join([f"p{i}w{k}" for k in range(6)] + [f"p{i}{side}{k}" for k in range(2)])
+            rows.append(("USvideos", f"{i}{side}", "21.05.01", title, "ch", 1, None, None, 10, 1, 1, 0, False, False, False, None, dt.datetime(2021, 1, 5)))
+    pairs = usable_snapshots(spark.createDataFrame(rows, SNAPSHOT_SCHEMA))
+    got = {r.video_id: (r.cluster, r.cluster_size) for r in similar_video_clusters(pairs).collect()}
+    assert got == {f"{i}{side}": (f"USvideos/{i}a", 2) for i in range(1000) for side in "ab"}
+    tagged = pairs.limit(20).withColumn("tags", F.concat(F.lit("tag "), "video_id"))
+    assert tag_embeddings(tagged).count() == 20

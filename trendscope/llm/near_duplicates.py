@@ -86,13 +86,13 @@ def _min_hashes(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
-def _signatures(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _signatures(width: int, band_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles, at = shingle_sets(batch.column("text"), width)
             low = _min_hashes(shingles, at)
             rows = mix(low + np.arange(low.shape[1], dtype=np.uint64))
-            bands = mix(rows.reshape(len(low), BANDS, ROWS).sum(axis=2, dtype=np.uint64))
+            bands = mix(rows.reshape(len(low), BANDS * ROWS // band_rows, band_rows).sum(axis=2, dtype=np.uint64))
             bits = np.zeros((len(low), SKETCH_BITS), np.uint8)
             where = (rows % np.uint64(SKETCH_BITS)).astype(np.int64)
             np.bitwise_xor.at(bits, (np.arange(len(low))[:, None], where), 1)
@@ -213,11 +213,13 @@ def _full_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: float = 80, band_rows: int = ROWS) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
-    ``docs`` has ``doc_id`` (an integer) and ``text``; other columns are not
-    read. Returns a row for each input row: ``doc_id``, ``n_shingles``,
+    ``docs`` has ``doc_id`` (an integer or a string) and ``text``; other columns
+    are not read. Lower thresholds need fewer ``band_rows``, a divisor of the
+    number of samples: with 3, a pair at 0.6 shares no band about once in two
+    million times. Returns a row for each input row: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest ``doc_id`` reachable over links) and ``kept``
     (whether that is the row's own). A null or blank text is linked with
     nothing. A null ``doc_id`` is linked with nothing, has no component and is
@@ -228,7 +230,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = stored(
         docs.mapInArrow(
-            _signatures(width), f"doc_id {kind}, n_shingles bigint, set_id binary, bands array<bigint>, sketch binary"
+            _signatures(width, band_rows), f"doc_id {kind}, n_shingles bigint, set_id binary, bands array<bigint>, sketch binary"
         ),
         "near_duplicates",
     )

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendscope.operators.cooccurrence import tag_pairs, video_tag_sets
+from trendscope.operators.cooccurrence import video_tag_sets
 from trendscope.operators.grouping import asc, desc, first_row_per_group, positions_within_group
 
 VIDEO = ["dataset", "video_id"]
@@ -63,30 +63,27 @@ def trending_days_prediction(
 
 
 def tag_embeddings(snapshots: DataFrame, rank: int = 16, iterations: int = 10, seed: int = 7) -> DataFrame:
-    """Vectors for tags from their co-occurrence, so that tags carried by the same videos are close.
+    """Vectors for all tags, learned so that tags carried by the same videos are close.
 
-    Implicit ALS factorises the symmetric tag co-occurrence matrix of each
-    dataset (weights = videos sharing both tags). Tags get dense integer ids
-    from a distributed numbering; factors stay DataFrames.
+    Implicit ALS factorises the memberships of tags in videos. Tags and videos
+    get dense integer ids from a distributed numbering; factors stay DataFrames.
     """
     from pyspark.ml.recommendation import ALS
 
     video_tags = video_tag_sets(snapshots)
-    tags = video_tags.select("dataset", "tag").distinct().withColumn("_all", F.lit(1))
-    ids = positions_within_group(tags, ["_all"], [asc("dataset"), asc("tag")], "tag_id").select(
-        "dataset", "tag", F.col("tag_id").cast("int").alias("tag_id")
-    )
-    pairs = tag_pairs(video_tags)
-    a = ids.select("dataset", F.col("tag").alias("tag_a"), F.col("tag_id").alias("a"))
-    b = ids.select("dataset", F.col("tag").alias("tag_b"), F.col("tag_id").alias("b"))
-    weighted = pairs.join(a, ["dataset", "tag_a"]).join(b, ["dataset", "tag_b"]).select("a", "b", F.col("videos").cast("float").alias("w"))
-    both = weighted.unionByName(weighted.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
+
+    def numbered(columns: list[str], name: str) -> DataFrame:
+        keys = video_tags.select(*columns).distinct().withColumn("_all", F.lit(1))
+        positions = positions_within_group(keys, ["_all"], [asc(c) for c in columns], name)
+        return positions.select(*columns, F.col(name).cast("int").alias(name))
+
+    ids = numbered(["dataset", "tag"], "tag_id")
+    held = video_tags.join(ids, ["dataset", "tag"]).join(numbered(VIDEO, "video"), VIDEO).select("tag_id", "video", F.lit(1.0).alias("w"))
     als = ALS(
-        rank=rank, maxIter=iterations, implicitPrefs=True, userCol="a", itemCol="b", ratingCol="w",
+        rank=rank, maxIter=iterations, implicitPrefs=True, userCol="tag_id", itemCol="video", ratingCol="w",
         seed=seed, coldStartStrategy="drop", nonnegative=False,
     )
-    model = als.fit(both)
-    factors = model.userFactors.select(F.col("id").alias("tag_id"), F.col("features").alias("embedding"))
+    factors = als.fit(held).userFactors.select(F.col("id").alias("tag_id"), F.col("features").alias("embedding"))
     return ids.join(factors, ["tag_id"]).select("dataset", "tag", "embedding")
 
 
@@ -105,35 +102,21 @@ def video_token_sets(snapshots: DataFrame) -> DataFrame:
     ).where(F.size("tokens") > 0)
 
 
-def similar_video_clusters(snapshots: DataFrame, max_distance: float = 0.4, seed: int = 11) -> DataFrame:
+def similar_video_clusters(snapshots: DataFrame, max_distance: float = 0.4) -> DataFrame:
     """Clusters of near-duplicate videos by title words and tags, across channels and datasets.
 
-    Videos with identical token sets are first collapsed onto one
-    representative (a star of links, so a widely copied video never fans out
-    into all pairs); representatives are then linked by MinHash LSH when the
-    Jaccard distance of their token sets is at most ``max_distance``, and
-    clusters are the connected components of all links. ``cluster`` names the
-    cluster's smallest ``dataset/video_id``.
+    Videos are linked when the Jaccard distance of their token sets is at most
+    ``max_distance``; clusters are the connected components of all links.
+    ``cluster`` names the cluster's smallest ``dataset/video_id``.
     """
-    from pyspark.ml.feature import HashingTF, MinHashLSH
-
-    from trendscope.operators.graphs import connected_components
-
-    videos = video_token_sets(snapshots).withColumn("signature", F.sha2(F.array_join("tokens", "\u0001"), 256))
-    reps = videos.groupBy("signature").agg(F.min("node").alias("rep"), F.first("tokens").alias("tokens"))
-    to_rep = videos.join(reps.select("signature", "rep"), ["signature"]).select(
-        F.lit("all").alias("dataset"), F.col("node").alias("src"), F.col("rep").alias("dst")
-    )
-    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 20, binary=True).transform(reps)
-    lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=5, seed=seed).fit(hashed)
-    near = (
-        lsh.approxSimilarityJoin(hashed, hashed, max_distance, distCol="distance")
-        .select(F.col("datasetA.rep").alias("src"), F.col("datasetB.rep").alias("dst"))
-        .where(F.col("src") < F.col("dst"))
-        .select(F.lit("all").alias("dataset"), "src", "dst")
-    )
-    nodes = videos.select(F.lit("all").alias("dataset"), "node")
-    components = connected_components(nodes, to_rep.unionByName(near))
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    keyed = components.join(sizes, ["component"]).select("node", F.col("component").alias("cluster"), "cluster_size")
-    return videos.join(keyed, ["node"]).select(*VIDEO, "cluster", "cluster_size")
+    from trendscope.llm.near_duplicates import near_duplicates
+    from trendscope.llm.stored import stored
+
+    videos = stored(video_token_sets(snapshots), "similar_videos")
+    # A tag may hold blanks: each token stands as one word, its hash.
+    words = F.transform("tokens", lambda t: F.hex(F.xxhash64(t)))
+    texts = videos.select(F.col("node").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    found = near_duplicates(texts, width=1, percent=round(100 * (1 - max_distance), 6), band_rows=3)
+    components = stored(found.select(F.col("doc_id").alias("node"), F.col("component_id").alias("cluster")), "similar_videos")
+    sizes = components.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return videos.join(components.join(sizes, "cluster"), "node").select(*VIDEO, "cluster", "cluster_size")
