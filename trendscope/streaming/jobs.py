@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
-from trendscope.functions.dates import epoch_day, month_start
+from trendscope.functions.dates import epoch_day, month_start, utc_date
 from trendscope.functions.tags import NO_TAGS, tag_pieces
 from trendscope.operators.weekly import combine_day_summaries, day_summaries, gains_from_day_summaries
 from trendscope.sources.schemas import SNAPSHOT_SCHEMA
@@ -180,23 +180,37 @@ def monthly_tag_counts_result(spark: SparkSession, work_dir: str) -> DataFrame:
 # --- forwarding each distinct row once -----------------------------------------------
 
 
-def snapshot_dedup_stream(spark: SparkSession, landing_dir: str, work_dir: str, delay: str = "1 day") -> None:
-    """Forward every distinct row once, whenever its copies arrive within ``delay`` of each other.
+def _row_digest(rows: DataFrame) -> F.Column:
+    """A digest of all columns, in which a null differs from every value."""
+    exact = [F.unix_micros(f.name).alias(f.name) if f.dataType == T.TimestampType() else F.col(f.name) for f in rows.schema]
+    return F.sha2(F.to_json(F.struct(*exact)), 256)
 
-    Copies are identical in every column, ``ingested_at`` included, so rows
-    landing in ingest order meet their copies within the watermark delay,
-    and the dedup state only holds the rows of that window.
+
+def snapshot_dedup_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> None:
+    """Forward every distinct row once, however late it or its copies arrive.
+
+    Copies are identical in every column, ``ingested_at`` included, so each
+    micro-batch is compared only with the forwarded rows of its own ingest
+    dates, by their digests.
     """
     checkpoint, table = _paths(work_dir, "checkpoint", "rows")
-    stream = snapshot_stream(spark, landing_dir)
-    distinct = stream.withWatermark("ingested_at", delay).dropDuplicates(stream.columns)
-    writer = distinct.writeStream.outputMode("append").foreachBatch(lambda b, i: write_batch(b, table, i))
-    run_available(writer, checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(utc_date("ingested_at").cast("string"), F.lit("none"))
+        rows = batch.withColumns({"row_digest": _row_digest(batch), "ingest_date": day}).dropDuplicates(["row_digest"])
+        days = [r[0] for r in batch.select(day).distinct().collect()]
+        forwarded = read_batches(batch.sparkSession, table, _FORWARDED).where(
+            (F.col("batch_id") < batch_id) & F.col("ingest_date").isin(days)
+        )
+        new = rows.join(forwarded.select("row_digest"), "row_digest", "left_anti")
+        write_batch(new.hint("rebalance", "ingest_date"), table, batch_id, "ingest_date")
+
+    run_available(snapshot_stream(spark, landing_dir).writeStream.foreachBatch(sink), checkpoint)
 
 
 def snapshot_dedup_result(spark: SparkSession, work_dir: str) -> DataFrame:
     (table,) = _paths(work_dir, "rows")
-    return read_batches(spark, table, _SNAPSHOT_DDL).drop("batch_id")
+    return read_batches(spark, table, _FORWARDED).drop("batch_id", "row_digest", "ingest_date")
 
 
 # --- validation with a quarantine ----------------------------------------------------
@@ -244,6 +258,7 @@ _DAY_SUMMARY = (
 )
 _WEEKS = "dataset string, week_start date, category_id int, total_views bigint, pairs bigint, videos bigint"
 _SNAPSHOT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SNAPSHOT_SCHEMA.fields)
+_FORWARDED = f"{_SNAPSHOT_DDL}, row_digest string, ingest_date string"
 
 
 def weekly_category_gain_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> None:
