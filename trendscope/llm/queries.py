@@ -15,6 +15,7 @@ from trendscope.llm.repeated_passages import remove_repeated_passages
 from trendscope.llm.source_mixing import mix_sources
 from trendscope.llm.url_filters import filter_urls
 from trendscope.llm.vector_graphs import nearest_neighbours
+from trendscope.llm.vector_whitening import fit_whitening, is_finite, whiten
 from trendscope.sources.tables import read_table
 
 
@@ -87,3 +88,26 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, by inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 largest whitened components of every embedding, a row each, with entries counted in 64ths."""
+    vectors = (
+        read_table(spark, data_dir, "embeddings")
+        .where(is_finite("embedding"))
+        .select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("x"))
+    )
+    fit = fit_whitening(vectors, components=16)
+    explained = F.array(*map(F.lit, fit.explained)).cast("array<double>")
+    rows = whiten(vectors, fit).select(
+        "vec_id", "deviation", F.posexplode(F.arrays_zip(F.col("whitened"), explained.alias("explained"))).alias("at", "component")
+    )
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "component.whitened",
+        "component.explained",
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
