@@ -38,12 +38,17 @@ BANDS, ROWS = 36, 5
 SKETCH_BITS = 512
 #: How far below the threshold a sketch's estimate may lie for a pair to stay in the running.
 MARGIN = 0.18
-CHUNK = 4096
+#: Members and bytes of a group that one chunk holds on average.
+CHUNK, CHUNK_BYTES = 4096, 1 << 26
 
 _FACTORS = mix(np.arange(BANDS * ROWS) + 1000) | np.uint64(1)
 _TERMS = mix(np.arange(BANDS * ROWS) + 5000)
 
 
+#: Makes the test that tells which other members of a group member i is linked with.
+GroupTest = Callable[[list[bytes], float], Callable[[int, np.ndarray], np.ndarray]]
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, and their offsets.
 
@@ -64,7 +69,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets) if sets else np.zeros(0, np.uint64), np.cumsum(sizes)
 
 
-def _set_ids(shingles: np.ndarray, at: np.ndarray) -> list[bytes | None]:
+def set_ids(shingles: np.ndarray, at: np.ndarray) -> list[bytes | None]:
     """A 128-bit digest of each set, whatever its order; null for an empty set."""
     sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles ^ np.uint64(k)), dtype=np.uint64)]) for k in (1, 2)]
     halves = np.stack([mix(s[at[1:]] - s[at[:-1]]) for s in sums], axis=1)
@@ -101,7 +106,7 @@ def _signatures(width: int, band_rows: int) -> Callable[[Iterator[pa.RecordBatch
                 [
                     batch.column("doc_id"),
                     pa.array(np.diff(at)),
-                    pa.array(_set_ids(shingles, at), pa.binary()),
+                    pa.array(set_ids(shingles, at), pa.binary()),
                     pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
                     pa.array([s.tobytes() for s in sketches], pa.binary()),
                 ],
@@ -130,15 +135,18 @@ def spanning_links(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> I
             queue.extend(found.tolist())
 
 
-def _looks_similar(sketches: np.ndarray, threshold: float) -> Callable[[int, np.ndarray], np.ndarray]:
+def _looks_similar(sketches: list[bytes], percent: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Test on sketches alone: lets all similar sets and some others through."""
+    bits = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1)
     # Each differing sample flips two bits: the expected share of ones for the lowest estimate kept.
-    differing = (1 - threshold + MARGIN) * BANDS * ROWS
+    differing = (1 - percent / 100 + MARGIN) * BANDS * ROWS
     most = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * differing))
-    return lambda i, others: np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1) <= most
+    return lambda i, others: np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1) <= most
 
 
-def _is_similar(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+def _is_similar(shingles: list[bytes], percent: float) -> Callable[[int, np.ndarray], np.ndarray]:
     """Exact test on full sets: 100 * intersection >= percent * union."""
+    sets = [np.frombuffer(s, np.uint64) for s in shingles]
     sizes = np.array([len(s) for s in sets])
 
     def linked(i: int, others: np.ndarray) -> np.ndarray:
@@ -155,8 +163,8 @@ def _is_similar(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarr
     return linked
 
 
-def _forests(percent: int, column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Spanning links of each sorted group, by its sketches or by its full sets."""
+def _forests(column: str, test: GroupTest, percent: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Spanning links of each sorted group, by ``test`` on its values of ``column``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, at in whole_groups(batches, ["bucket", "pair"]):
@@ -164,12 +172,7 @@ def _forests(percent: int, column: str) -> Callable[[Iterator[pa.RecordBatch]],
             values = table.column(column).to_pylist()
             src, dst = [], []
             for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
-                if column == "sketch":
-                    same = np.frombuffer(b"".join(values[a:b]), np.uint64).reshape(b - a, -1)
-                    linked = _looks_similar(same, percent / 100)
-                else:
-                    linked = _is_similar([np.frombuffer(v, np.uint64) for v in values[a:b]], percent)
-                for i, j in spanning_links(b - a, linked):
+                for i, j in spanning_links(b - a, test(values[a:b], percent)):
                     src.append(ids[a + i])
                     dst.append(ids[a + j])
             yield pa.record_batch([pa.array(src, pa.binary()), pa.array(dst, pa.binary())], ["src", "dst"])
@@ -177,9 +180,14 @@ def _forests(percent: int, column: str) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def _linked_in_groups(members: DataFrame, column: str, percent: int) -> DataFrame:
-    """Links within the groups of ``members`` (bucket, set_id, ``column``), each pair of chunks on its own."""
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias("chunks"), F.count(F.lit(1)).alias("n"))
+def linked_in_groups(members: DataFrame, column: str, test: GroupTest, percent: float) -> DataFrame:
+    """Links within the groups of ``members`` (bucket, set_id, ``column``), each pair of chunks on its own.
+
+    ``test(values, percent)`` gets a group's values of the binary ``column`` and
+    returns a function as :func:`spanning_links` takes it.
+    """
+    chunks = F.ceil(F.greatest(F.count(F.lit(1)) / CHUNK, F.sum(F.octet_length(column)) / CHUNK_BYTES))
+    sizes = members.groupBy("bucket").agg(chunks.alias("chunks"), F.count(F.lit(1)).alias("n"))
     own = F.pmod(F.xxhash64("set_id"), F.col("chunks"))
     dealt = (
         members.join(sizes.where("n > 1"), "bucket")
@@ -194,7 +202,7 @@ def _linked_in_groups(members: DataFrame, column: str, percent: int) -> DataFram
     return (
         dealt.repartition("bucket", "pair")
         .sortWithinPartitions("bucket", "pair", "set_id")
-        .mapInArrow(_forests(percent, column), "src binary, dst binary")
+        .mapInArrow(_forests(column, test, percent), "src binary, dst binary")
         .distinct()
     )
 
@@ -203,7 +211,7 @@ def _full_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles, at = shingle_sets(batch.column("text"), width)
-            ids = _set_ids(shingles, at)
+            ids = set_ids(shingles, at)
             sets = [shingles[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
             # A repeated doc_id may bring other texts along; only the one with the expected set counts.
             keep = pa.array([i is not None and i == e for i, e in zip(ids, batch.column("set_id").to_pylist(), strict=True)])
@@ -213,6 +221,33 @@ def _full_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
+def exact_components(docs: DataFrame, classes: DataFrame, loose: DataFrame, width: int, percent: float) -> DataFrame:
+    """Components of the exact links among documents that ``loose`` links connect.
+
+    ``classes`` names a document for each distinct set (set_id, doc_id), and
+    ``loose`` (src, dst) holds enough pairs of set ids to connect every two
+    similar sets. Returns ``set_id`` with ``component_id``, the smallest
+    ``doc_id`` of its component.
+    """
+    clusters = component_links(loose, keys=[])
+    clusters = clusters.select(F.col("child").alias("set_id"), F.col("parent").alias("top")).union(
+        clusters.select("parent", "parent").distinct()
+    )
+    wanted = clusters.join(classes, "set_id").select("doc_id", "set_id", F.xxhash64("top").alias("bucket"))
+    sets = stored(
+        docs.join(wanted, "doc_id")
+        .select("bucket", "set_id", "text")
+        .mapInArrow(_full_sets(width), "bucket bigint, set_id binary, shingles binary")
+        .dropDuplicates(["bucket", "set_id"]),
+        "near_duplicates",
+    )
+    links = component_links(linked_in_groups(sets, "shingles", _is_similar, percent), keys=[])
+    tops = links.select(F.col("child").alias("set_id"), F.col("parent").alias("top"))
+    labelled = classes.join(tops, "set_id", "left").withColumn("top", F.coalesce("top", "set_id"))
+    smallest = labelled.groupBy("top").agg(F.min("doc_id").alias("component_id"))
+    return labelled.join(smallest, "top").select("set_id", "component_id")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: float = 80, band_rows: int = ROWS) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -249,24 +284,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: float = 80, band_r
         .groupBy("set_id")
         .agg(F.min("sketch").alias("sketch"))
     )
-    loose = _linked_in_groups(members.select("bucket", "set_id").join(sketches, "set_id"), "sketch", percent)
-    clusters = component_links(loose, keys=[])
-    clusters = clusters.select(F.col("child").alias("set_id"), F.col("parent").alias("top")).union(
-        clusters.select("parent", "parent").distinct()
-    )
-    wanted = clusters.join(classes, "set_id").select("doc_id", "set_id", F.xxhash64("top").alias("bucket"))
-    sets = stored(
-        docs.join(wanted, "doc_id")
-        .select("bucket", "set_id", "text")
-        .mapInArrow(_full_sets(width), "bucket bigint, set_id binary, shingles binary")
-        .dropDuplicates(["bucket", "set_id"]),
-        "near_duplicates",
-    )
-    links = component_links(_linked_in_groups(sets, "shingles", percent), keys=[])
-    tops = links.select(F.col("child").alias("set_id"), F.col("parent").alias("top"))
-    labelled = classes.join(tops, "set_id", "left").withColumn("top", F.coalesce("top", "set_id"))
-    smallest = labelled.groupBy("top").agg(F.min("doc_id").alias("component_id"))
-    components = labelled.join(smallest, "top").select("set_id", "component_id")
+    loose = linked_in_groups(members.select("bucket", "set_id").join(sketches, "set_id"), "sketch", _looks_similar, percent)
+    components = exact_components(docs, classes, loose, width, percent)
     return signed.select("doc_id", "n_shingles", "set_id").join(components, "set_id", "left").select(
         "doc_id",
         "n_shingles",

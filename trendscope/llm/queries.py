@@ -12,6 +12,7 @@ from trendscope.llm.near_duplicates import near_duplicates
 from trendscope.llm.piece_codec import decode_ids, encode_texts
 from trendscope.llm.quality_rules import COUNTS, apply_quality_rules
 from trendscope.llm.repeated_passages import remove_repeated_passages
+from trendscope.llm.similarity_join import similar_texts
 from trendscope.llm.source_mixing import mix_sources
 from trendscope.llm.url_filters import filter_urls
 from trendscope.llm.vector_graphs import nearest_neighbours
@@ -111,3 +112,8 @@ def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
         "component.explained",
         F.lit(fit.identity_error).alias("identity_error"),
     )
+
+
+def document_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents whose sets of five-word shingles have a Jaccard similarity of at least 0.8."""
+    return similar_texts(read_table(spark, data_dir, "documents"), width=5)

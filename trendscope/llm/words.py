@@ -47,6 +47,17 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def short_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut batches where their texts pass ``size`` bytes, so that work on a batch has bounded arrays; no text is cut."""
+    for batch in batches:
+        _, at = text_bytes(batch.column(column))
+        start = 0
+        while start < len(batch):
+            end = max(start + 1, int(np.searchsorted(at, at[start] + size, "right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def word_hashes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and the offsets of each text's words.
 
