@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendscope.llm.collocations import collocations
 from trendscope.llm.language_models import held_out, identify_languages, train
 from trendscope.llm.near_duplicates import near_duplicates
 from trendscope.llm.piece_codec import decode_ids, encode_texts
@@ -117,3 +118,9 @@ def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose sets of five-word shingles have a Jaccard similarity of at least 0.8."""
     return similar_texts(read_table(spark, data_dir, "documents"), width=5)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language among phrases that occur 100 times or more."""
+    docs = read_table(spark, data_dir, "documents").select("lang", "text")
+    return collocations(docs, least=100, longest=5, top=2000)
