@@ -41,9 +41,10 @@ def _components(texts, width, percent):
     return {i: (len(s), p) for i, (s, p) in enumerate(zip(sets, parent, strict=True))}
 
 
-@pytest.mark.parametrize(("width", "percent", "share"), [(5, 80, 1 << 22), (2, 60, 500)])
-def test_components_equal_brute_force(spark, monkeypatch, width, percent, share):
-    monkeypatch.setattr(similarity_join, "SHARE", share)
+@pytest.mark.parametrize(("width", "percent", "spread"), [(5, 80, 1 << 16), (2, 60, 1)])
+def test_components_equal_brute_force(spark, monkeypatch, width, percent, spread):
+    # With few values many signatures agree by chance; the later comparisons still decide.
+    monkeypatch.setattr(similarity_join, "SPREAD", spread)
     rng = random.Random(8)
     words = [f"w{i}" for i in range(300)] + ["été", "A", "a", "nul\0"]
     texts = []
@@ -59,7 +60,7 @@ def test_components_equal_brute_force(spark, monkeypatch, width, percent, share)
     texts += [[*phrase, *rng.choices(words, k=20)] for _ in range(40)]
     texts = [rng.choice([" ", "\n"]).join(t) for t in texts]
     texts += [*texts[:9], None, "", " \n", "one", "ONE", "two words", "a " * 2000]
-    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, SHARE int").repartition(5)
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, KEY int").repartition(5)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts(docs, width, percent).collect()}
     assert got == _components(texts, width, percent)
 

@@ -24,7 +24,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +36,8 @@ PARTS = 3
 #: Share of partitions added as spares, and the fewest shingles of a signature that needs none.
 SPARE, LEAST = 0.05, 2
 BITMAP = 512
-#: Signatures compared in one task.
-SHARE = 1 << 22
+#: Signatures have so many times more values than there are shingles that few agree by chance.
+SPREAD = 1 << 16
 
 
 def most_differing(sizes: np.ndarray, percent: float) -> np.ndarray:
@@ -55,15 +54,20 @@ def size_bands(largest: int, percent: float) -> np.ndarray:
 
 
 def partition_signatures(shingles: np.ndarray, at: np.ndarray, percent: float) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of each set, for its own size band and the next, and the set each one is of."""
+    """Signatures of each set, for its own size band and the next, and the set each one is of.
+
+    Two sets of one band meet in the next one's partitions, so those of a band
+    need to hold only what it and the band before it can differ in.
+    """
     sizes = np.diff(at)
     tops = size_bands(int(sizes.max(initial=0)), percent)
     own = np.searchsorted(tops, sizes)
     of = np.repeat(np.arange(len(sizes)), sizes)
+    own = np.maximum(own, 1)
     place, part, value = mix(shingles ^ np.uint64(3)), mix(shingles ^ np.uint64(4)) % np.uint64(PARTS), mix(shingles)
     found, sets = [], []
     for band in (own, own + 1):
-        differing = most_differing(2 * tops[band], percent)
+        differing = most_differing(tops[band - 1] + tops[band], percent)
         spare = np.ceil(SPARE * (differing // 2)).astype(np.int64)
         # Distinct sets that may not differ are never similar and need no partition.
         partitions = np.where((differing > 0) & (sizes > 0), differing // 2 + 1 + spare, 0)
@@ -117,54 +121,52 @@ def _may_be_similar(bitmaps: list[bytes], percent: float) -> Callable[[int, np.n
     return linked
 
 
+def _keys(ids: list[bytes | None]) -> np.ndarray:
+    """Half of each set's digest, which stands for the set next to a signature."""
+    return np.array([0 if i is None else int.from_bytes(i[:8], "little", signed=True) for i in ids], np.int64)
+
+
 def _described(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in short_batches(batches):
             shingles, at = shingle_sets(batch.column("text"), width)
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(np.diff(at)), pa.array(set_ids(shingles, at), pa.binary()), pa.array(_bitmaps(shingles, at), pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "bitmap"],
-            )
+            ids = set_ids(shingles, at)
+            columns = [np.diff(at), pa.array(ids, pa.binary()), _keys(ids), pa.array(_bitmaps(shingles, at), pa.binary())]
+            yield pa.record_batch([batch.column("doc_id"), *map(pa.array, columns)], ["doc_id", "n_shingles", "set_id", "key", "bitmap"])
 
     return run
 
 
-def _signed(width: int, percent: float, shares: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each set's signatures, packed by the share of the signatures that they belong to."""
+def _signed(width: int, percent: float, values: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for every signature of every distinct set of a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in short_batches(batches):
             shingles, at = shingle_sets(batch.column("text"), width)
-            ids = pa.array(set_ids(shingles, at), pa.binary())
-            # A repeated doc_id may bring other texts along; only the one with the expected set counts.
-            expected = pc.fill_null(pc.equal(ids, batch.column("set_id")), False).to_numpy(zero_copy_only=False)
+            keys = _keys(set_ids(shingles, at))
             signatures, sets = partition_signatures(shingles, at, percent)
-            signatures, sets = signatures[expected[sets]], sets[expected[sets]]
-            share = (signatures % np.uint64(shares)).astype(np.int64)
-            order = np.lexsort((share, sets))
-            share, sets, short = share[order], sets[order], (signatures[order] >> np.uint64(32)).astype(np.uint32)
-            first = np.flatnonzero((np.diff(share, prepend=-1) != 0) | (np.diff(sets, prepend=-1) != 0))
-            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(short)), pa.int32()), pa.array(short.view(np.int32)))
-            yield pa.record_batch([pa.array(share[first]), ids.take(pa.array(sets[first])), lists], ["share", "set_id", "signatures"])
+            first = np.zeros(len(keys), dtype=bool)
+            first[np.unique(keys, return_index=True)[1]] = True
+            once = first[sets]
+            signatures = (signatures[once] % np.uint64(values)).view(np.int64)
+            yield pa.record_batch([pa.array(signatures), pa.array(keys[sets[once]])], ["signature", "key"])
 
     return run
 
 
-def _sharing(table: pa.Table) -> pa.Table:
-    """For all sets with a common signature: each one with the smallest of them."""
-    table = table.sort_by("set_id").combine_chunks()
-    lists = table.column("signatures").combine_chunks()
-    signatures = lists.flatten().to_numpy()
-    sets = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    order = np.argsort(signatures, kind="stable")
-    signatures, sets = signatures[order], sets[order]
-    first = np.flatnonzero(np.append(True, signatures[1:] != signatures[:-1]))
-    sizes = np.diff(np.append(first, len(signatures)))
-    smallest = np.repeat(sets[first], sizes)
-    crowded = np.repeat(sizes, sizes) > 1
-    pairs = np.unique(smallest[crowded] * len(lists) + sets[crowded])
-    ids = table.column("set_id").combine_chunks()
-    return pa.table({"first": ids.take(pa.array(pairs // len(lists))), "set_id": ids.take(pa.array(pairs % len(lists)))})
+def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted signatures: every set that shares one, with the first set that has it."""
+    signature, leader = None, 0
+    for batch in batches:
+        if len(batch) == 0:
+            continue
+        signatures, keys = batch.column("signature").to_numpy(), batch.column("key").to_numpy()
+        starts = np.append(signatures[0] != signature, signatures[1:] != signatures[:-1])
+        start = np.maximum.accumulate(np.where(starts, np.arange(len(keys)), -1))
+        leaders = np.where(start < 0, leader, keys[start])
+        signature, leader = signatures[-1], leaders[-1]
+        shared = leaders != keys
+        yield pa.record_batch([pa.array(leaders[shared]), pa.array(keys[shared])], ["leader", "key"])
 
 
 def similar_texts(docs: DataFrame, width: int = 5, percent: float = 80) -> DataFrame:
@@ -181,21 +183,23 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: float = 80) -> DataF
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = stored(
-        docs.mapInArrow(_described(width), f"doc_id {kind}, n_shingles bigint, set_id binary, bitmap binary"), "similar_texts"
+        docs.mapInArrow(_described(width), f"doc_id {kind}, n_shingles bigint, set_id binary, key bigint, bitmap binary"), "similar_texts"
     )
     linkable = described.where("doc_id is not null and set_id is not null")
     classes = linkable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    shares = 1 + (linkable.agg(F.sum("n_shingles")).first()[0] or 0) // SHARE
+    values = min(1 << 63, SPREAD << (linkable.agg(F.sum("n_shingles")).first()[0] or 0).bit_length())
     shared = (
-        docs.join(classes, "doc_id")
-        .select("set_id", "text")
-        .mapInArrow(_signed(width, percent, shares), "share bigint, set_id binary, signatures array<int>")
-        .groupBy("share")
-        .applyInArrow(_sharing, "first binary, set_id binary")
+        docs.where("doc_id is not null")
+        .mapInArrow(_signed(width, percent, values), "signature bigint, key bigint")
+        .repartition("signature")
+        .sortWithinPartitions("signature", "key")
+        .mapInArrow(_sharing, "leader bigint, key bigint")
         .distinct()
     )
-    bitmaps = linkable.groupBy("set_id").agg(F.min("bitmap").alias("bitmap"))
-    members = stored(shared.select(F.xxhash64("first").alias("bucket"), "set_id"), "similar_texts").join(bitmaps, "set_id")
+    shared = stored(shared, "similar_texts")
+    groups = shared.union(shared.select("leader", "leader").distinct())
+    bitmaps = linkable.groupBy("set_id").agg(F.min("key").alias("key"), F.min("bitmap").alias("bitmap"))
+    members = groups.join(bitmaps, "key").select(F.col("leader").alias("bucket"), "set_id", "bitmap")
     loose = linked_in_groups(members, "bitmap", _may_be_similar, percent)
     components = exact_components(docs, classes, loose, width, percent)
     return described.join(components, "set_id", "left").select(
