@@ -11,13 +11,18 @@ from trendscope.sources.schemas import CATEGORY_FILE_SCHEMA
 CATEGORY_FILE_GLOB = "*_category_id.json"
 
 
-def read_csv_folder(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
-    """Files of ``folder`` matching ``glob`` (case-sensitive, not recursive) as ``(file_name, modified_at, content)``."""
-    files = spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
-    return files.select(
+def read_csv_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Lines of the files of ``folder`` matching ``glob`` (case-sensitive, not recursive).
+
+    Returns ``(file_name, block, line, text)``. A block is a part of a file that
+    one task reads, so a large file is read by many.
+    """
+    lines = spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(folder)
+    return lines.select(
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
     )
 
 
