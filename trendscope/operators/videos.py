@@ -56,11 +56,6 @@ def video_trending_days(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def video_row_counts(snapshots: DataFrame) -> DataFrame:
-    """Rows per video: the ``days`` that rank the top trending videos."""
-    return snapshots.groupBy(*VIDEO).agg(F.count(F.lit(1)).alias("days"))
-
-
 def video_title_days(snapshots: DataFrame) -> DataFrame:
     """Rows per (video, title, channel); a NULL title or channel is its own value."""
     return snapshots.groupBy("dataset", "video_id", "title", "channel_title").agg(
@@ -79,8 +74,13 @@ def latest_video_attributes(snapshots: DataFrame) -> DataFrame:
 
 
 def video_history(snapshots: DataFrame) -> DataFrame:
-    """Every row of every video, numbered 1..n newest first."""
-    return positions_within_group(snapshots, VIDEO, HISTORY_ORDER)
+    """Every row of every video with its date and counters, numbered 1..n newest first.
+
+    Rows that differ in other columns only look the same here, so the order
+    needs no more columns, and only these are sorted and written.
+    """
+    rows = snapshots.select(*VIDEO, "trending_date", "views", "likes", "dislikes")
+    return positions_within_group(rows, VIDEO, HISTORY_ORDER[:4])
 
 
 def video_run_summary(snapshots: DataFrame) -> DataFrame:
