@@ -40,7 +40,7 @@ def test_tag_embeddings_place_cooccurring_tags_closer(spark, data_root):
 def test_similar_videos_cluster_across_datasets(spark):
     import datetime as dt
 
-    from trendscope.operators.models import similar_video_clusters
+    from trendscope.operators.similar_videos import similar_video_clusters
     from trendscope.sources.schemas import SNAPSHOT_SCHEMA
     from trendscope.sources.snapshots import usable_snapshots
 
@@ -54,17 +54,20 @@ def test_similar_videos_cluster_across_datasets(spark):
         row("GBvideos", "b", "Big Cat Rescue Story", 'cats|"rescue"|"animals"|"story"|"uk"'),
         row("USvideos", "c", "Big Cat Rescue Story", 'cats|"rescue"|"animals"|"story"'),
         row("USvideos", "d", "Quarterly Earnings Call", 'finance|"stocks"'),
+        row("USvideos", "e", None, "[none]"),
+        row("USvideos", "f", None, None),
     ]
     df = usable_snapshots(spark.createDataFrame(rows, SNAPSHOT_SCHEMA))
     got = {(r.dataset, r.video_id): (r.cluster, r.cluster_size) for r in similar_video_clusters(df).collect()}
     assert got[("USvideos", "a")] == got[("GBvideos", "b")] == got[("USvideos", "c")] == ("GBvideos/b", 3)
-    assert got[("USvideos", "d")] == ("USvideos/d", 1)
+    assert all(got[("USvideos", v)] == (f"USvideos/{v}", 1) for v in "def")
 
 
 def test_every_tag_has_a_vector_and_every_similar_pair_a_cluster(spark):
     import datetime as dt
 
-    from trendscope.operators.models import similar_video_clusters, tag_embeddings
+    from trendscope.operators.models import tag_embeddings
+    from trendscope.operators.similar_videos import similar_video_clusters
     from trendscope.sources.schemas import SNAPSHOT_SCHEMA
     from trendscope.sources.snapshots import usable_snapshots
 
@@ -79,3 +82,20 @@ def test_every_tag_has_a_vector_and_every_similar_pair_a_cluster(spark):
     assert got == {f"{i}{side}": (f"USvideos/{i}a", 2) for i in range(1000) for side in "ab"}
     tagged = pairs.limit(20).withColumn("tags", F.concat(F.lit("tag "), "video_id"))
     assert tag_embeddings(tagged).count() == 20
+
+
+def test_similar_sets_equal_brute_force(spark):
+    import itertools
+    import random
+
+    from trendscope.operators.similar_videos import similar_set_links
+
+    rng = random.Random(2)
+    sets = {}
+    for i in range(150):
+        base = set(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, 9)))
+        sets[f"n{i:03}"] = base if i % 3 else set(rng.choice(list(sets.values()) or [base])) | {rng.choice("xyz")}
+    rows = spark.createDataFrame([(n, sorted(t)) for n, t in sets.items()], "node string, tokens array<string>")
+    for percent in (60, 75):
+        expected = {(a, b) for a, b in itertools.combinations(sorted(sets), 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+        assert {tuple(r) for r in similar_set_links(rows, percent).collect()} == expected

@@ -1,14 +1,20 @@
 """Written tables read back as they were, whatever they hold; patterns match whole texts. Rows are made up for the test."""
 
 import datetime as dt
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendscope.functions.dates import parse_trending_date
 from trendscope.operators.graphs import connected_components
+from trendscope.operators.grouping import desc
 from trendscope.operators.history import extend_channel_history
 from trendscope.plans import blocks
+from trendscope.sources import versions
 from trendscope.sources.schemas import SCHEMAS
+from trendscope.sources.versions import read_version
+from trendscope.streaming.upserts import merge_best_rows
 
 
 def test_no_bad_rows_give_an_empty_quarantine(spark, sf0001, tmp_path):
@@ -34,3 +40,29 @@ def test_long_chain_is_one_component(spark):
     edges = spark.range(300).select(F.lit("d").alias("dataset"), (F.col("id") * 7 % 301).alias("src"), ((F.col("id") + 1) * 7 % 301).alias("dst"))
     nodes = edges.select("dataset", F.col("src").alias("node"))
     assert {r.component for r in connected_components(nodes, edges).collect()} == {0}
+
+
+def test_merges_survive_an_empty_first_batch_and_a_crash(spark, tmp_path, monkeypatch):
+    table, schema = str(tmp_path / "table"), "dataset string, video_id string, views bigint, bucket int"
+
+    def merge(*rows):
+        merge_best_rows(spark, table, spark.createDataFrame(rows, schema), ["dataset", "video_id"], [desc("views")], ["dataset", "bucket"])
+
+    def state():
+        return {tuple(r) for r in read_version(spark, table, schema).collect()}
+
+    merge()
+    assert state() == set()
+    merge(("007", "a", 5, 1), ("007", "b", 7, 2), (None, "c", 1, 1))
+    for _ in range(2):  # a replayed batch changes nothing
+        merge(("007", "a", 6, 1), ("007", "a", 4, 1), ("1", "d", None, 1), (None, "e", 2, 1))
+    expected = {("007", "a", 6, 1), ("007", "b", 7, 2), ("1", "d", None, 1), (None, "c", 1, 1), (None, "e", 2, 1)}
+    assert state() == expected
+
+    # A merge that dies after writing its rows leaves the old version in place.
+    with monkeypatch.context() as patch:
+        patch.setattr(versions.uuid, "uuid4", lambda: SimpleNamespace(hex="dead"))
+        (tmp_path / "table" / "_versions" / "run=dead.draft").mkdir()
+        with pytest.raises(Exception, match="dead"):
+            merge(("007", "a", 99, 1))
+    assert state() == expected

@@ -67,16 +67,17 @@ def next_day_views_forecast(snapshots: DataFrame, split: dt.date = dt.date(2021,
     )
 
 
-def view_anomaly_scores(snapshots: DataFrame, min_history: int = 3) -> DataFrame:
+def view_anomaly_scores(snapshots: DataFrame, prior: float = 3) -> DataFrame:
     """Score each snapshot row by how unusual its views are against the video's earlier days.
 
     A row's growth is the log of its views over the video's previous date's
     views, per day of gap. Its score is that growth minus the mean of the
     video's earlier daily log growths, divided by their standard deviation
-    (at least 0.01): negative for drops, positive for jumps, NULL until the
-    video has ``min_history`` earlier growths. The history statistics come
-    from one row per video and date and are joined to the rows on
-    (dataset, video, date).
+    (at least 0.01): negative for drops, positive for jumps. Both are drawn
+    towards the dataset's own, as if the video had ``prior`` more growths, so a
+    video's second date has a score too; only rows without a growth have none.
+    The history statistics come from one row per video and date and are joined
+    to the rows on (dataset, video, date).
     """
     days = _with_previous(daily_views(snapshots))
     gap = F.datediff("trending_date", "prev_date")
@@ -89,20 +90,25 @@ def view_anomaly_scores(snapshots: DataFrame, min_history: int = 3) -> DataFrame
         days.withColumn("_growth", day_growth)
         .withColumn("_n", F.count("_growth").over(w))
         .withColumn("_mean", F.avg("_growth").over(w))
-        .withColumn("_sd", F.stddev_pop("_growth").over(w))
-        .select(*VIDEO, "trending_date", "prev_date", "prev_views", "_n", "_mean", "_sd")
+        .withColumn("_var", F.var_pop("_growth").over(w))
+        .select(*VIDEO, "trending_date", "prev_date", "prev_views", "_growth", "_n", "_mean", "_var")
     )
+    # Quartiles, since the dataset's growths hold the very anomalies sought; 1.349 deviations lie between them.
+    low, middle, high = (F.percentile_approx("_growth", q, 10_000) for q in (0.25, 0.5, 0.75))
+    typical = history.groupBy("dataset").agg(middle.alias("_all_mean"), F.pow((high - low) / 1.349, 2).alias("_all_var"))
     rows = snapshots.select(*VIDEO, "trending_date", "ingested_at", "views").join(
         history, [*VIDEO, "trending_date"], "left"
-    )
+    ).join(typical, "dataset", "left")
     row_gap = F.datediff("trending_date", "prev_date")
     growth = F.when(
         (F.col("prev_views") > 0) & (F.col("views") > 0) & (row_gap > 0),
         (F.log(F.col("views")) - F.log(F.col("prev_views"))) / row_gap,
     )
-    score = F.when(
-        F.col("_n") >= min_history, (growth - F.col("_mean")) / F.greatest(F.col("_sd"), F.lit(0.01))
-    )
+
+    def drawn(own: str, typical: str) -> F.Column:
+        return (F.col("_n") * F.coalesce(own, F.lit(0.0)) + prior * F.col(typical)) / (F.col("_n") + prior)
+
+    score = (growth - drawn("_mean", "_all_mean")) / F.greatest(F.sqrt(drawn("_var", "_all_var")), F.lit(0.01))
     return rows.select(
         *VIDEO, "trending_date", "ingested_at", "views", growth.alias("log_growth"), score.alias("anomaly_score")
     )

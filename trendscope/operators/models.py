@@ -30,35 +30,27 @@ def first_day_features(snapshots: DataFrame) -> DataFrame:
 
 
 def trending_days_prediction(
-    snapshots: DataFrame, split: dt.date = dt.date(2021, 3, 1), min_cell: int = 30
+    snapshots: DataFrame, split: dt.date = dt.date(2021, 3, 1), prior: float = 30
 ) -> DataFrame:
     """Predict how many distinct dates a video will trend, from its first trending day.
 
-    Trained on videos that first trended before ``split``: the median run of
-    videos with the same dataset and order of magnitude of first-day views,
-    when at least ``min_cell`` such videos exist, else the dataset's median.
-    Predictions are for the videos first trending on or after ``split``;
-    their actual ``days`` are returned beside them for evaluation.
+    Learned from what was known before ``split``: the median run of videos with
+    the same dataset and order of magnitude of first-day views, drawn towards
+    the dataset's median as if by ``prior`` more videos, so that small groups
+    count for little. Predictions are for the videos first trending on or after
+    ``split``; their actual ``days`` are returned beside them for evaluation.
     """
-    videos = first_day_features(snapshots)
-    train = videos.where(F.col("first_date") < F.lit(split))
-    cell = (
-        train.groupBy("dataset", "view_bucket")
-        .agg(F.percentile_approx("days", 0.5, 10_000).alias("cell_days"), F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= min_cell)
-        .drop("_n")
-    )
-    base = train.groupBy("dataset").agg(F.percentile_approx("days", 0.5, 10_000).alias("dataset_days"))
-    test = videos.where(F.col("first_date") >= F.lit(split))
+    train = first_day_features(snapshots.where(F.col("trending_date") < F.lit(split)))
+    median = F.percentile_approx("days", 0.5, 10_000)
+    cell = train.groupBy("dataset", "view_bucket").agg(median.alias("cell_days"), F.count(F.lit(1)).alias("_n"))
+    base = train.groupBy("dataset").agg(median.alias("dataset_days"))
+    n = F.coalesce("_n", F.lit(0))
+    predicted = (n * F.coalesce("cell_days", F.lit(0)) + prior * F.col("dataset_days")) / (n + prior)
+    test = first_day_features(snapshots).where(F.col("first_date") >= F.lit(split))
     return (
         test.join(cell, ["dataset", "view_bucket"], "left")
         .join(base, ["dataset"], "left")
-        .select(
-            *VIDEO,
-            "first_date",
-            F.coalesce("cell_days", "dataset_days").cast("double").alias("predicted_days"),
-            F.col("days").alias("actual_days"),
-        )
+        .select(*VIDEO, "first_date", predicted.alias("predicted_days"), F.col("days").alias("actual_days"))
     )
 
 
@@ -85,38 +77,3 @@ def tag_embeddings(snapshots: DataFrame, rank: int = 16, iterations: int = 10, s
     )
     factors = als.fit(held).userFactors.select(F.col("id").alias("tag_id"), F.col("features").alias("embedding"))
     return ids.join(factors, ["tag_id"]).select("dataset", "tag", "embedding")
-
-
-def video_token_sets(snapshots: DataFrame) -> DataFrame:
-    """Per video (newest row): lowercased title words and whole tags, distinct: ``(node, dataset, video_id, tokens)``."""
-    from trendscope.functions.tags import tag_pieces
-    from trendscope.operators.quality import PLACEHOLDER_ID
-    from trendscope.operators.videos import latest_video_attributes
-
-    newest = latest_video_attributes(snapshots.where(F.col("video_id") != F.lit(PLACEHOLDER_ID)))
-    words = F.split(F.lower(F.coalesce("title", F.lit(""))), "[^\\p{L}\\p{N}]+")
-    tags = F.transform(F.coalesce(tag_pieces("tags"), F.array().cast("array<string>")), lambda t: F.concat(F.lit("#"), F.lower(F.trim(t))))
-    tokens = F.array_sort(F.array_distinct(F.filter(F.concat(words, tags), lambda x: (x != "") & (x != "#"))))
-    return newest.select(
-        F.concat_ws("/", "dataset", "video_id").alias("node"), *VIDEO, tokens.alias("tokens")
-    ).where(F.size("tokens") > 0)
-
-
-def similar_video_clusters(snapshots: DataFrame, max_distance: float = 0.4) -> DataFrame:
-    """Clusters of near-duplicate videos by title words and tags, across channels and datasets.
-
-    Videos are linked when the Jaccard distance of their token sets is at most
-    ``max_distance``; clusters are the connected components of all links.
-    ``cluster`` names the cluster's smallest ``dataset/video_id``.
-    """
-    from trendscope.llm.near_duplicates import near_duplicates
-    from trendscope.llm.stored import stored
-
-    videos = stored(video_token_sets(snapshots), "similar_videos")
-    # A tag may hold blanks: each token stands as one word, its hash.
-    words = F.transform("tokens", lambda t: F.hex(F.xxhash64(t)))
-    texts = videos.select(F.col("node").alias("doc_id"), F.array_join(words, " ").alias("text"))
-    found = near_duplicates(texts, width=1, percent=round(100 * (1 - max_distance), 6), band_rows=3)
-    components = stored(found.select(F.col("doc_id").alias("node"), F.col("component_id").alias("cluster")), "similar_videos")
-    sizes = components.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return videos.join(components.join(sizes, "cluster"), "node").select(*VIDEO, "cluster", "cluster_size")

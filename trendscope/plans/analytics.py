@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendscope.operators import analytics, videos
+from trendscope.operators import analytics, survival, videos
 from trendscope.plans import inputs
 from trendscope.sources.categories import with_category_name
 
@@ -25,6 +25,10 @@ def channel_weekly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.channel_weekly_leaderboard(inputs.snapshots(spark, data_dir))
 
 
+def chart_survival_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survival.chart_survival(inputs.snapshots(spark, data_dir))
+
+
 def category_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = analytics.category_monthly_share(inputs.snapshots(spark, data_dir))
     return with_category_name(shares, inputs.categories(spark, data_dir)).select(
@@ -81,6 +85,6 @@ def tag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_video_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of near-duplicate videos by title and tags, such as re-uploads across channels or datasets."""
-    from trendscope.operators.models import similar_video_clusters as clusters
+    from trendscope.operators.similar_videos import similar_video_clusters as clusters
 
     return clusters(inputs.snapshots(spark, data_dir))
