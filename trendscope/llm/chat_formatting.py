@@ -6,9 +6,8 @@ each turn added; rendering the turn once more with a marker for its text shows
 where the text lies in that part. A template that changes what it wrote
 earlier is detected, since its outputs do not continue each other.
 
-A prefix starts a few turns back, so a long conversation costs no more per turn
-than a short one. The parts must then add up to the rendering of the whole
-conversation; only where they do not are prefixes rendered from the first turn.
+Every prefix is rendered from the first turn, since a template may take back at
+any turn what it wrote at an earlier one.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ from trendscope.llm.words import whole_groups
 Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
-CONTEXT_TURNS = 3
 MARKER = "\ue000"  # a private-use character, which no template writes of its own
 
 # Control strings start with "<|". Within texts a backslash goes between the two
@@ -57,26 +55,17 @@ def read_marked_turns(formatted: str) -> list[Turn]:
 
 def locate_turns(turns: Sequence[Turn], template: Template) -> tuple[str, list[tuple[int, int]] | None]:
     """The formatted conversation, and where each turn's text lies in it; None if the template rewrites history."""
-    formatted = template(turns)
-
-    def parts(context: int) -> list[tuple[int, int]] | None:
-        spans, at = [], 0
-        for i, (role, _) in enumerate(turns):
-            earlier = turns[max(0, i - context) : i]
-            before = template(earlier) if earlier else ""
-            after, marked = template([*earlier, turns[i]]), template([*earlier, (role, MARKER)])
-            if not after.startswith(before) or not marked.startswith(before):
-                return None
-            added = after[len(before) :]
-            head, _, tail = marked[len(before) :].partition(MARKER)
-            if formatted[at : at + len(added)] != added or not added.startswith(head) or not added.endswith(tail):
-                return None
-            spans.append((at + len(head), at + len(added) - len(tail)))
-            at += len(added)
-        return spans if at == len(formatted) else None
-
-    found = parts(CONTEXT_TURNS)
-    return formatted, parts(len(turns)) if found is None and len(turns) > CONTEXT_TURNS else found
+    spans, before = [], ""
+    for i, (role, _) in enumerate(turns):
+        after, marked = template(turns[: i + 1]), template([*turns[:i], (role, MARKER)])
+        if not after.startswith(before) or not marked.startswith(before):
+            return template(turns), None
+        head, _, tail = marked[len(before) :].partition(MARKER)
+        if len(after) - len(before) < len(head) + len(tail) or not after.startswith(head, len(before)) or not after.endswith(tail):
+            return template(turns), None
+        spans.append((len(before) + len(head), len(after) - len(tail)))
+        before = after
+    return before, spans
 
 
 def _format(template: Template, learn_from: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def without(df: DataFrame, names: list[str]) -> DataFrame:
@@ -17,3 +18,12 @@ def fresh(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = "_" + name
     return name
+
+
+def packed(df: DataFrame, *read: Column | str) -> DataFrame:
+    """All columns as one struct ``row``, beside the values that an operator reads.
+
+    Whatever names the operator then gives its own columns, none is the
+    caller's; ``select("row.*", ...)`` brings those back.
+    """
+    return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"), *read)

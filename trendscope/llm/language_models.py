@@ -15,6 +15,7 @@ scored whole.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -37,7 +38,9 @@ REJECT_DEVIATIONS = 6.0
 REJECT_FROM = 0.8
 REMEMBERED_WORDS = 300_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Superscripts, fractions and numerals in circles count as word characters but are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 _CHARACTERS = 1 << 16  # the alphabet that unseen letters share evenly
 
 

@@ -183,13 +183,17 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     good documents in any stratum with enough labels. Strata with too few or no
     labels use cutoffs for which the same holds in all strata together. Returns
     the ``docs`` columns without ``text`` and with the counts, ``base_failed``
-    and ``kept``.
+    and ``kept``; input columns of these names are replaced. A null text has no
+    words and fails. Null strata are one stratum, repeated rows are judged alike,
+    and an empty table gives an empty result.
     """
-    measured = stored(without(measure_texts(docs).drop("text"), ["base_failed", "kept"]), "quality_rules")
+    others = without(docs, ["text", *COUNTS, "base_failed", "kept"])
+    row = F.struct(*[docs[f"`{c}`"] for c in others.columns]).alias("row")
+    measured = stored(measure_texts(docs.select(row, "doc_id", F.col(stratum).alias("of"), "text")).drop("text"), "quality_rules")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     known = labels.where("quality = 1").select("doc_id").distinct()
-    good = measured.where(~F.col("base_failed")).join(known, "doc_id", "left_semi").withColumn("stratum", F.col(stratum))
+    good = measured.where(~F.col("base_failed")).join(known, "doc_id", "left_semi").withColumn("stratum", F.col("of"))
     cutoffs = stored(choose_cutoffs(good, risk, error), "quality_cutoffs")
     own = cutoffs.where(~F.col("pooled")).select("stratum", F.struct(*[f"most_{r}" for r in RULES]).alias("own"))
     pool = cutoffs.where("pooled").agg(F.struct(*[F.min(f"most_{r}").alias(f"most_{r}") for r in RULES]).alias("pool"))
@@ -197,5 +201,5 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     rejected = F.lit(False)
     for r in RULES:
         rejected = rejected | F.coalesce(_share(r) > most[f"most_{r}"], F.lit(False))
-    judged = measured.join(F.broadcast(own), F.col(stratum).eqNullSafe(F.col("stratum")), "left").crossJoin(F.broadcast(pool))
-    return judged.select(*measured.columns, (~F.col("base_failed") & ~rejected).alias("kept"))
+    judged = measured.join(own, F.col("of").eqNullSafe(F.col("stratum")), "left").crossJoin(F.broadcast(pool))
+    return judged.select("row.*", *COUNTS, "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"))

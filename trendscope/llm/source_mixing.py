@@ -20,13 +20,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendscope.llm.columns import without
+from trendscope.llm.columns import packed, without
 from trendscope.llm.stored import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_DOCS = 4096
 SHARD_WORDS = 1 << 24
-FILL_ROUNDS = 5
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, limit: float) -> DataFrame:
@@ -78,7 +77,8 @@ def mix_sources(
     null or blank text has no words. The same input gives the same mix.
     """
     docs = without(docs, ["size", "source_size", "target", "taken", "shards"])
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = packed(docs, "doc_id", "source", size.alias("size"))
     thin = stored(sized.select("doc_id", "source", "size"), "source_mixing")
     sizes = thin.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs"))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -109,17 +109,13 @@ def mix_sources(
         F.col("_source").alias("_split_source"), F.col("_block").alias("_split"), "_open"
     )
     place = _draw(2, "doc_id")
-    inside = (
+    place_sizes = (
         thin.join(sources, same_source)
         .join(split, F.col("_source").eqNullSafe(F.col("_split_source")) & (block == F.col("_split")))
         .groupBy("_source", place.alias("_place"), "_open")
         .agg(F.sum("size").alias("_size"))
     )
-    cuts = (
-        _fill(inside)
-        .groupBy(F.col("_source").alias("_cut_source"))
-        .agg(F.collect_list("_place").alias("_chosen"))
-    )
+    cuts = place_sizes.groupBy(F.col("_source").alias("_cut_source")).agg(_fill().alias("_chosen"))
     drawn = blocks.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")) & (F.col("_open") < F.col("_words")), "left").select(
         "_source", "_block", "_passes", (F.col("_open") >= F.col("_words")).alias("_whole"), "_chosen"
     )
@@ -133,7 +129,8 @@ def mix_sources(
         sized.join(sources, same_source)
         .join(placed, F.col("source").eqNullSafe(F.col("_placed_source")) & (block == F.col("_placed")))
         .select(
-            *[sized[f"`{c}`"] for c in sized.columns],
+            "row.*",
+            "size",
             "source_size",
             "target",
             (F.col("size") * copies).alias("taken"),
@@ -142,23 +139,19 @@ def mix_sources(
     )
 
 
-def _fill(documents: DataFrame) -> DataFrame:
-    """Choose documents of each source that add up to nearly ``_open`` words, never more.
+def _fill() -> Column:
+    """Aggregate a block's documents to the places of those taken: nearly ``_open`` words in all, never more.
 
-    Largest first: each round takes documents until one does not fit, then
-    drops all that are larger than the gap.
+    From the largest to the smallest, each document that still fits is taken.
     """
-    largest_first = Window.partitionBy("_source").orderBy(F.col("_size").desc(), "_place").rowsBetween(Window.unboundedPreceding, 0)
-    source = Window.partitionBy("_source")
-    rest = documents.withColumn("_gap", F.col("_open").cast("double")).withColumn("_taken", F.lit(False))
-    for _ in range(FILL_ROUNDS):
-        candidate = ~F.col("_taken") & (F.col("_size") <= F.col("_gap"))
-        rest = rest.withColumn("_sum", F.when(candidate, F.sum(F.when(candidate, F.col("_size"))).over(largest_first)))
-        fits = F.coalesce(F.col("_sum") <= F.col("_gap"), F.lit(False))
-        rest = rest.withColumn("_taken", F.col("_taken") | fits).withColumn(
-            "_gap", F.col("_gap") - F.coalesce(F.max(F.when(fits, F.col("_sum"))).over(source), F.lit(0))
-        )
-    return rest.where("_taken")
+    largest_first = F.sort_array(F.collect_list(F.struct((-F.col("_size")).alias("order"), "_place")))
+    start = F.struct(F.max("_open").cast("double").alias("gap"), F.array().cast("array<bigint>").alias("chosen"))
+
+    def take(taken: Column, doc: Column) -> Column:
+        rest = taken["gap"] + doc["order"]
+        return F.when(rest >= 0, F.struct(rest.alias("gap"), F.array_append(taken["chosen"], doc["_place"]).alias("chosen"))).otherwise(taken)
+
+    return F.aggregate(largest_first, start, take)["chosen"]
 
 
 def _split_among_shards(blocks: DataFrame, levels: int) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendscope.llm.columns import without
+from trendscope.llm.columns import packed, without
 
 #: 64-bit blocks of the filter, so its size in every task whatever the list: 128 KB.
 #: About 100,000 entries fill it well; beyond that more URLs pass on to the join.
@@ -91,7 +91,7 @@ def filter_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow", b
     them. Returns ``pages`` with ``host``, ``path``, ``rule`` (the entry or
     null) and ``verdict``; input columns of these names are replaced.
     """
-    pages = without(pages, ["host", "path", "rule", "verdict"])
+    pages = packed(without(pages, ["host", "path", "rule", "verdict"]), "url")
     listed = listed.where("entry is not null").groupBy("entry").agg(F.min("verdict").alias("verdict"))
     # One row of fixed size, which goes into the plan as a constant.
     known = bloom_filter(listed, blocks).withColumn("filter", F.to_json("filter")).first()
@@ -117,7 +117,7 @@ def filter_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow", b
     )
     key = F.when(F.size("_hits") > 0, F.col("_hits")).otherwise(F.array(F.concat(F.lit("://"), F.coalesce("url", F.lit("")))))
     return split.join(decisions, key == F.col("_key"), "left").select(
-        *[F.col(f"`{c}`") for c in pages.columns],
+        "row.*",
         "host",
         "path",
         F.col("_best.entry").alias("rule"),
