@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from trendscope.llm import repeated_passages, source_mixing
@@ -82,9 +83,10 @@ def test_null_and_repeated_ids_are_kept(spark):
     ]
 
 
-@pytest.mark.parametrize("unit_bytes", [1 << 23, 2000])
-def test_passage_removal_equals_brute_force(spark, monkeypatch, unit_bytes):
-    monkeypatch.setattr(repeated_passages, "UNIT_BYTES", unit_bytes)
+@pytest.mark.parametrize("most", [1 << 16, 3, 0])
+def test_passage_removal_equals_brute_force(spark, monkeypatch, most):
+    # With small subtrees, prefixes are lengthened to whole windows.
+    monkeypatch.setattr(repeated_passages, "SUBTREE_STRETCHES", most)
     texts, window = _texts(), 10
     docs = [WORD.findall(t or "") for t in texts]
     count = collections.Counter(tuple(w[i : i + window]) for w in docs for i in range(len(w) - window + 1))
@@ -100,6 +102,27 @@ def test_passage_removal_equals_brute_force(spark, monkeypatch, unit_bytes):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in result.collect()} == expected
 
 
+def test_windows_with_equal_hashes_but_other_words_stay(monkeypatch):
+    rng = np.random.default_rng(1)
+    words = rng.integers(0, 2, 4000)
+    at = np.arange(3900)
+    windows = [tuple(words[i : i + 9]) for i in at]
+    for hashes in (repeated_passages.sliding_hashes, lambda words, width: words[: len(words) - width + 1] % np.uint64(2)):
+        monkeypatch.setattr(repeated_passages, "sliding_hashes", hashes)
+        number = repeated_passages.equal_runs(words, at, 9)
+        assert len(set(zip(windows, number.tolist(), strict=True))) == len(set(windows)) == len(set(number.tolist()))
+
+
+@pytest.mark.parametrize("most", [1 << 16, 0])
+def test_one_copy_of_a_passage_can_stay(spark, monkeypatch, most):
+    monkeypatch.setattr(repeated_passages, "SUBTREE_STRETCHES", most)
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = [f"a{i} b{i} {passage} c{i}" for i in range(5)] + [f"{passage} and {passage}"]
+    kept = [r.kept_text for r in remove_repeated_passages(_docs(spark, texts), window=10, keep_first=True).collect()]
+    assert sum(k.count(passage) for k in kept) == 1 and sum(k.count("p15") for k in kept) == 1
+    assert all(f"a{i} b{i}" in " ".join(kept) for i in range(5))
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, monkeypatch):
     monkeypatch.setattr(source_mixing, "SHARD_WORDS", 500)
     docs = _docs(spark, _texts()[:-2])
