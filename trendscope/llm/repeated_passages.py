@@ -70,19 +70,18 @@ def _prefixes(window: int) -> Batches:
     return run
 
 
-def _sent(window: int, shared: Broadcast, large: Broadcast) -> Batches:
-    """The words of all stretches whose prefix occurs again; those of large subtrees window by window."""
+def _sent(window: int, shared: Broadcast, large: Broadcast, alone: bool) -> Batches:
+    """The words of all stretches whose prefix occurs again: those of large subtrees, each window ``alone``, or the others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in short_batches(batches):
             prefix, text, start, windows = _stretches(batch.column("text"), window)
-            kept = holds(shared.value, prefix)
+            kept = holds(shared.value, prefix) & (holds(large.value, prefix) == alone)
             prefix, text, start, windows = prefix[kept], text[kept], start[kept], windows[kept]
-            alone = holds(large.value, prefix)
-            times = np.where(alone, windows, 1)
-            step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            prefix, text, start, alone = np.repeat(prefix, times), np.repeat(text, times), np.repeat(start, times) + step, np.repeat(alone, times)
-            windows = np.where(alone, 1, np.repeat(windows, times))
+            if alone:
+                step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+                prefix, text, start = np.repeat(prefix, windows), np.repeat(text, windows), np.repeat(start, windows) + step
+                windows = np.ones(len(start), np.int64)
             passages, current, words = [], -1, []
             for i, a, n in zip(text.tolist(), start.tolist(), windows.tolist(), strict=True):
                 if i != current:
@@ -90,8 +89,8 @@ def _sent(window: int, shared: Broadcast, large: Broadcast) -> Batches:
                 passages.append(b" ".join(words[a : a + n + window - 1]))
             ids = [batch.column(c).take(pa.array(text)) for c in TEXT]
             yield pa.record_batch(
-                [pa.array(prefix.view(np.int64)), pa.array(alone), *ids, pa.array(start), pa.array(windows), pa.array(passages, pa.binary()).cast(pa.string())],
-                ["prefix", "alone", *TEXT, "start", "windows", "words"],
+                [pa.array(prefix.view(np.int64)), *ids, pa.array(start), pa.array(windows), pa.array(passages, pa.binary()).cast(pa.string())],
+                ["prefix", *TEXT, "start", "windows", "words"],
             )
 
     return run
@@ -181,21 +180,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, keep_first: bool
         texts = texts.dropDuplicates(TEXT)
     counts = texts.select("text").mapInArrow(_prefixes(window), "hash bigint, stretches bigint").groupBy("hash").agg(F.sum("stretches").alias("n"))
     shared = stored(counts.where("n > 1"), "repeated_passages")
-    marked = [broadcast_bitmap(shared.select("hash")), broadcast_bitmap(shared.where(F.col("n") > SUBTREE_STRETCHES).select("hash"))]
+    large = shared.where(F.col("n") > SUBTREE_STRETCHES).select("hash")
+    bitmaps = broadcast_bitmap(shared.select("hash")), broadcast_bitmap(large)
     place = f"{TEXT[0]} bigint, {TEXT[1]} bigint, start bigint, windows bigint"
-    sent = texts.where("text is not null").mapInArrow(_sent(window, *marked), f"prefix bigint, alone boolean, {place}, words string")
-    sent = stored(sent, "repeated_passages")
-    trees = (
-        sent.where("not alone")
-        .repartition("prefix")
-        .sortWithinPartitions("prefix")
-        .mapInArrow(_repeated(window, keep_first), place)
-    )
-    single = sent.where("alone")
-    where = F.struct(*TEXT, "start")
-    nodes = single.groupBy("words").agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("first")).where("n > 1")
-    large = single.join(nodes, "words").where((where != F.col("first")) | F.lit(not keep_first)).select(*TEXT, "start", "windows")
-    marks = trees.union(large).groupBy(*TEXT).agg(F.collect_set(F.struct("start", "windows")).alias("marks"))
+
+    def sent(alone: bool) -> DataFrame:
+        return texts.where("text is not null").mapInArrow(_sent(window, *bitmaps, alone), f"prefix bigint, {place}, words string")
+
+    marks = sent(False).repartition("prefix").sortWithinPartitions("prefix").mapInArrow(_repeated(window, keep_first), place)
+    if not large.isEmpty():
+        single = stored(sent(True), "repeated_passages")
+        where = F.struct(*TEXT, "start")
+        nodes = single.groupBy("words").agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("first")).where("n > 1")
+        # Written first, so that Spark can split the join where one window has very many copies.
+        found = single.join(stored(nodes, "repeated_passages"), "words").where((where != F.col("first")) | F.lit(not keep_first))
+        marks = marks.union(found.select(*TEXT, "start", "windows"))
+    marks = marks.groupBy(*TEXT).agg(F.collect_set(F.struct("start", "windows")).alias("marks"))
     schema = StructType(
         [docs.schema["row"], StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())]
     )
