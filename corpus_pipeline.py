@@ -36,8 +36,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that still repeat; a document that is nothing else goes."""
-    cut = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    """Keep one copy of every passage of 50 words or more; a document that is nothing but other copies goes."""
+    cut = remove_repeated_passages(docs, keep_first=True).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     return cut.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
 
