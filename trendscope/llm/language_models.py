@@ -15,7 +15,6 @@ scored whole.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -38,15 +37,17 @@ REJECT_DEVIATIONS = 6.0
 REJECT_FROM = 0.8
 REMEMBERED_WORDS = 300_000
 
-# Superscripts, fractions and numerals in circles count as word characters but are no letters.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
 _CHARACTERS = 1 << 16  # the alphabet that unseen letters share evenly
 
 
 def letter_words(text: str | None) -> list[str]:
     """The runs of letters of a text in lower case."""
-    return _LETTERS.findall(text.lower()) if text else []
+    words = _LETTERS.findall(text.lower()) if text else []
+    if all(map(str.isalpha, words)):
+        return words
+    # Superscripts, fractions and numerals in circles match as word characters but are no letters.
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
 
 
 def _windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
