@@ -3,8 +3,10 @@
 import collections
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import duck
+from trendscope.operators.sketches import approx_top_tags_per_month
 from trendscope.plans import sketch_queries as sq
 
 
@@ -65,3 +67,19 @@ def test_top_tags_per_month(spark, sf001, con):
         tenth = sorted(true.values(), reverse=True)[min(10, len(true)) - 1]
         listed = {r.tag for r in rows}
         assert all(t in listed for t, c in true.items() if c > tenth + 0.002 * n)
+
+
+def test_top_tags_of_more_tags_than_a_summary_tracks(spark):
+    """Made-up month: 20 frequent tags among 60,000 that occur once or twice."""
+    occurrences, rare = 200_000, 60_000
+    ids = spark.range(occurrences).withColumn("tag", F.when(F.col("id") % 2 == 0, F.floor(F.sqrt(F.col("id") % 400))).otherwise(100 + F.col("id") % rare))
+    rows = ids.select(
+        F.lit("USvideos").alias("dataset"), F.col("id").cast("string").alias("video_id"),
+        F.lit("2020-09-18").cast("date").alias("trending_date"), F.col("tag").cast("string").alias("tags"),
+    )
+    true = {r.tag: r["count"] for r in ids.groupBy("tag").count().collect()}
+    got = approx_top_tags_per_month(rows).collect()
+    assert [r.rank for r in got] == list(range(1, 11))
+    assert all(abs(r.estimate - true[int(r.tag)]) <= 0.001 * occurrences for r in got)
+    tenth = sorted(true.values())[-10]
+    assert {t for t, n in true.items() if n > tenth + 0.002 * occurrences} <= {int(r.tag) for r in got}

@@ -122,11 +122,10 @@ def attribute_changes(snapshots: DataFrame, attribute: str) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
         )
     )
-    w = Window.partitionBy("dataset", "video_id")
-    return (
-        per_value.withColumn("_values", F.count(F.lit(1)).over(w))
-        .where(F.col("_values") >= 2)
-        .select("dataset", "video_id", attribute, "first_date", "last_date", "rows")
+    # Joined rather than counted in a window: an id that unrelated rows share has any number of titles.
+    changed = per_value.groupBy("dataset", "video_id").agg(F.count(F.lit(1)).alias("_values")).where(F.col("_values") >= 2)
+    return per_value.join(changed, ["dataset", "video_id"], "left_semi").select(
+        "dataset", "video_id", attribute, "first_date", "last_date", "rows"
     )
 
 
@@ -167,7 +166,7 @@ def category_document_audit(snapshots: DataFrame, documents: DataFrame) -> DataF
         .groupBy(F.substring("dataset", 1, 2).alias("region"), F.col("category_id").cast("string").alias("category_id"))
         .agg(F.count(F.lit(1)).alias("snapshot_rows"))
     )
-    regions = F.broadcast(documents.select("region").distinct().withColumn("has_document", F.lit(True)))
+    regions = documents.select("region").distinct().withColumn("has_document", F.lit(True))
     both = listed.join(used, ["region", "category_id"], "full_outer")
     return both.join(regions, ["region"], "left").select(
         "region",

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from trendscope.functions.dates import month_start
 from trendscope.functions.tags import tag_pieces
-from trendscope.operators.grouping import asc, desc, top_k_per_group
-from trendscope.operators.tags import monthly_tag_counts, monthly_tag_occurrences
+from trendscope.operators.tags import monthly_tag_strings
 from trendscope.operators.videos import latest_snapshots
 
 # log2 of the number of HLL buckets: 4096 buckets, about 1.6% standard error.
@@ -20,6 +19,9 @@ TAG_DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
+# Tags that a frequent-items summary tracks: counts are off by less than a thousandth of all occurrences.
+TRACKED_TAGS = 3_000
+
 
 def approx_distinct_videos_per_channel(snapshots: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct videos per channel from an HLL sketch of fixed size.
@@ -63,14 +65,21 @@ def approx_view_quantiles_by_category(snapshots: DataFrame, accuracy: int = QUAN
     )
 
 
-def approx_top_tags_per_month(snapshots: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent tags per month with their counts.
+def approx_top_tags_per_month(snapshots: DataFrame, k: int = 10, tracked: int = TRACKED_TAGS) -> DataFrame:
+    """The ``k`` most frequent tags per month with their estimated counts.
 
-    Counts are exact, from a spillable distributed aggregate, so they meet
-    any error bound; memory per task is bounded by Spark's aggregation, and
-    the per-month ranking keeps at most ``k`` rows per map task.
+    Each map task keeps a frequent-items summary of at most ``tracked`` tags
+    per month, and the summaries are merged, so memory does not grow with the
+    number of tags. An estimate is off by at most 2.7 / ``tracked`` of the
+    month's occurrences.
     """
-    counts = monthly_tag_counts(monthly_tag_occurrences(snapshots))
-    return top_k_per_group(
-        counts, ["dataset", "month_start"], [desc("number_of_videos"), asc("tag")], k
-    ).select("dataset", "month_start", "rank", "tag", F.col("number_of_videos").alias("estimate"))
+    tags = monthly_tag_strings(snapshots).select("dataset", "month_start", F.explode(tag_pieces("tags")).alias("tag"))
+    top = tags.groupBy("dataset", "month_start").agg(F.call_function("approx_top_k", "tag", F.lit(k), F.lit(tracked)).alias("_top"))
+    by_count = F.sort_array(F.transform("_top", lambda t: F.struct((-t["count"]).alias("less"), t["item"].alias("tag"))))
+    return top.select("dataset", "month_start", F.posexplode(by_count).alias("_pos", "_tag")).select(
+        "dataset",
+        "month_start",
+        (F.col("_pos") + 1).cast("long").alias("rank"),
+        "_tag.tag",
+        (-F.col("_tag.less")).alias("estimate"),
+    )

@@ -35,6 +35,20 @@ NEWEST_ROW_ORDER = [
     asc("category_id"),
 ]
 
+# The capture that wins a video-day: the latest landed, then higher counters
+# (NULL lowest), then lower text (NULL lowest).
+CAPTURE_ORDER = [
+    desc("ingested_at"),
+    desc("views"),
+    desc("likes"),
+    desc("dislikes"),
+    asc("title", nulls_last=False),
+    asc("channel_title", nulls_last=False),
+    asc("tags", nulls_last=False),
+    asc("description", nulls_last=False),
+    asc("category_id", nulls_last=False),
+]
+
 ATTRIBUTE_COLUMNS = [
     "trending_date",
     "title",

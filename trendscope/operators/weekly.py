@@ -15,6 +15,8 @@ seven dates, so a video id shared by many rows never lands in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,15 +43,15 @@ def video_week_bounds(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def day_summaries(snapshots: DataFrame, by: str) -> DataFrame:
-    """Per (video, week, date, ``by``): rows ``n``, rows with views ``n_views`` and their sum ``s_views``.
+def day_summaries(snapshots: DataFrame, by: str, keys: Sequence[str] = VIDEO_WEEK) -> DataFrame:
+    """Per ``keys``, date and ``by``: rows ``n``, rows with views ``n_views`` and their sum ``s_views``.
 
     Summaries of disjoint sets of rows add up column by column, so they can
     be built per batch and combined later with :func:`combine_day_summaries`.
     """
     return (
         with_week(snapshots)
-        .groupBy(*VIDEO_WEEK, "trending_date", by)
+        .groupBy(*keys, "trending_date", by)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count("views").alias("n_views"),
@@ -58,20 +60,39 @@ def day_summaries(snapshots: DataFrame, by: str) -> DataFrame:
     )
 
 
-def combine_day_summaries(summaries: DataFrame, by: str) -> DataFrame:
-    return summaries.groupBy(*VIDEO_WEEK, "trending_date", by).agg(
+def combine_day_summaries(summaries: DataFrame, by: str, keys: Sequence[str] = VIDEO_WEEK) -> DataFrame:
+    return summaries.groupBy(*keys, "trending_date", by).agg(
         F.sum("n").alias("n"), F.sum("n_views").alias("n_views"), F.sum("s_views").alias("s_views")
     )
 
 
 def video_week_gains(snapshots: DataFrame, by: str) -> DataFrame:
-    """Per eligible (video, week) and value of ``by`` on the last-date rows: ``pairs`` and ``total_views``."""
-    return gains_from_day_summaries(day_summaries(snapshots, by), by)
+    """Per eligible (video, week) and value of ``by`` on the last-date rows: ``pairs`` and ``total_views``.
+
+    ``by`` may have any number of values, such as the channels of a video id
+    that unrelated rows share: first dates are aggregated and joined to the
+    summaries of the last date, so no group is gathered in one task.
+    """
+    day = day_summaries(snapshots, by)
+    dates = day.groupBy(*VIDEO_WEEK, "trending_date").agg(
+        F.sum("n").alias("m"), F.sum("n_views").alias("m_views"), F.sum("s_views").alias("s_first")
+    )
+    edges = (
+        dates.groupBy(*VIDEO_WEEK)
+        .agg(F.min(F.struct("trending_date", "m", "m_views", "s_first")).alias("first"), F.max("trending_date").alias("trending_date"))
+        .where(F.col("first.trending_date") != F.col("trending_date"))
+        .select(*VIDEO_WEEK, "trending_date", "first.m", "first.m_views", "first.s_first")
+    )
+    return _gains(day.join(edges, [*VIDEO_WEEK, "trending_date"]), by, VIDEO_WEEK)
 
 
-def gains_from_day_summaries(day: DataFrame, by: str) -> DataFrame:
-    """Pairs and summed gains per eligible (video, week, ``by``) from day summaries."""
-    w = Window.partitionBy(*VIDEO_WEEK)
+def gains_from_day_summaries(day: DataFrame, by: str, keys: Sequence[str] = VIDEO_WEEK) -> DataFrame:
+    """Pairs and summed gains per eligible group of ``keys`` and ``by`` from day summaries.
+
+    One window over a week's summaries of a video; ``by`` must have few
+    values, as categories do.
+    """
+    w = Window.partitionBy(*keys)
     first_date = F.min("trending_date").over(w)
     last_date = F.max("trending_date").over(w)
 
@@ -86,8 +107,12 @@ def gains_from_day_summaries(day: DataFrame, by: str) -> DataFrame:
         .withColumn("s_first", on_first("s_views"))
     )
     last = edged.where((F.col("trending_date") == F.col("last_date")) & (F.col("first_date") != F.col("last_date")))
+    return _gains(last, by, keys)
+
+
+def _gains(last: DataFrame, by: str, keys: Sequence[str]) -> DataFrame:
     return last.select(
-        *VIDEO_WEEK,
+        *keys,
         by,
         (F.col("m") * F.col("n")).cast("long").alias("pairs"),
         (F.col("m_views") * F.col("s_views") - F.col("n_views") * F.col("s_first")).cast("long").alias("total_views"),
@@ -96,7 +121,7 @@ def gains_from_day_summaries(day: DataFrame, by: str) -> DataFrame:
 
 def video_week_category_gains(snapshots: DataFrame) -> DataFrame:
     """Per eligible (video, week) and last-row category: ``pairs`` and ``total_views`` of their gains."""
-    return video_week_gains(snapshots, "category_id")
+    return gains_from_day_summaries(day_summaries(snapshots, "category_id"), "category_id")
 
 
 def weekly_video_view_gain(snapshots: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendscope.operators import analytics, survival, videos
+from trendscope.operators import analytics, restatements, survival, videos
 from trendscope.plans import inputs
 from trendscope.sources.categories import with_category_name
 
@@ -29,6 +29,10 @@ def chart_survival_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.chart_survival(inputs.snapshots(spark, data_dir))
 
 
+def weekly_category_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatements.weekly_category_restatements(inputs.snapshots(spark, data_dir))
+
+
 def category_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = analytics.category_monthly_share(inputs.snapshots(spark, data_dir))
     return with_category_name(shares, inputs.categories(spark, data_dir)).select(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from trendscope.plans import analytics, audits, blocks, folder_ingest, graphs, ingest, reports_queries, run, sketch_queries
+from trendscope.plans import analytics, audits, blocks, folder_ingest, graphs, ingest, reports_queries, run, sketch_queries, star_schema
 
 BATCH_QUERIES = {
     "chart_survival_by_category": analytics.chart_survival_by_category,
     "snapshot_folder_ingest": folder_ingest.snapshot_folder_ingest,
+    "trending_star_schema": star_schema.trending_star_schema,
+    "weekly_category_restatements": analytics.weekly_category_restatements,
     "normalize_snapshots": blocks.normalize_snapshots,
     "quarantine_bad_snapshots": blocks.quarantine_bad_snapshots,
     "parse_trending_date": blocks.parse_trending_date_audit,
