@@ -100,15 +100,14 @@ def test_clique_pagerank_equals_edge_pagerank(spark):
             assert got[k] == pytest.approx(v, abs=1e-9)
 
 
-def test_cooccurrence_without_expanding_large_sets(spark, data_root):
-    import os
-
-    from tests.compare import assert_same
+def test_placeholder_id_counts_as_one_video_of_a_pair(spark):
+    """Made-up rows: unrelated videos without an id share a placeholder."""
+    from tests.test_edge_cases import snaps
     from trendscope.operators.cooccurrence import tag_cooccurrence_pairs
-    from trendscope.plans import inputs
-    from trendscope.plans import sql as reference
 
-    # A threshold of 8 tags sends many real videos down the large-set path.
-    path = os.path.join(data_root, "sf0.01")
-    got = tag_cooccurrence_pairs(inputs.snapshots(spark, path), 2, large=8)
-    assert_same(got, duck(path), reference.load("tag_cooccurrence_pairs"))
+    tags = [("a", "x|y"), ("b", "y|z"), ("c", "y|z"), ("#NAME?", "x|w"), ("#NAME?", "y|w"), ("#NAME?", "z")]
+    rows = [("USvideos", v, "20.18.09", "t", "c", 1, t, 1, 1, 1) for v, t in tags] + [
+        ("JPvideos", "#NAME?", "20.18.09", "t", "c", 1, "x|y", 1, 1, 1)
+    ]
+    got = {(r.dataset, r.tag_a, r.tag_b, r.videos) for r in tag_cooccurrence_pairs(snaps(spark, rows)).collect()}
+    assert got == {("USvideos", "x", "y", 2), ("USvideos", "y", "z", 3)}

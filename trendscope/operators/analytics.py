@@ -172,3 +172,36 @@ def removed_videos(snapshots: DataFrame) -> DataFrame:
         )
         .where(F.col("flagged_date").isNotNull())
     )
+
+
+def channel_category_mix(snapshots: DataFrame) -> DataFrame:
+    """Each channel's rows and share of rows per category, and how many categories it has."""
+    per = (
+        snapshots.where(F.col("channel_title").isNotNull() & F.col("category_id").isNotNull())
+        .groupBy("dataset", "channel_title", "category_id")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    w = Window.partitionBy("dataset", "channel_title")
+    return per.withColumn("share", F.col("rows") / F.sum("rows").over(w)).withColumn("categories", F.count(F.lit(1)).over(w))
+
+
+def region_first_appearance(snapshots: DataFrame) -> DataFrame:
+    """For videos trending in several regions, the days from the first region to each other one."""
+    starts = (
+        snapshots.where(F.col("video_id") != F.lit(PLACEHOLDER_ID))
+        .groupBy("video_id", F.substring("dataset", 1, 2).alias("region"))
+        .agg(F.min("trending_date").alias("region_date"))
+    )
+    first = F.min(F.struct("region_date", "region")).over(Window.partitionBy("video_id"))
+    return (
+        starts.withColumn("_first", first)
+        .where(F.col("region") != F.col("_first.region"))
+        .select(
+            "video_id",
+            "region",
+            F.col("_first.region").alias("first_region"),
+            F.col("_first.region_date").alias("first_date"),
+            "region_date",
+            F.datediff("region_date", "_first.region_date").cast("long").alias("lag_days"),
+        )
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendscope.functions.tags import tag_pieces
+from trendscope.operators.quality import PLACEHOLDER_ID
 
 
 def video_tag_sets(snapshots: DataFrame) -> DataFrame:
@@ -45,64 +46,20 @@ def tag_pairs(video_tags: DataFrame, min_videos: int = 1) -> DataFrame:
     )
 
 
-# Videos with more tags than this are never expanded into all their pairs.
-LARGE_TAG_SET = 500
+def tag_cooccurrence_pairs(snapshots: DataFrame, min_videos: int = 2) -> DataFrame:
+    """Tag pairs (``tag_a < tag_b``, binary order) carried together by at least ``min_videos`` (>= 2) videos.
 
-
-def _pairs_within(tags: DataFrame) -> DataFrame:
-    a = tags.select("dataset", "video_id", F.col("tag").alias("tag_a"))
-    b = tags.select("dataset", "video_id", F.col("tag").alias("tag_b"))
-    return a.join(b, ["dataset", "video_id"]).where(F.col("tag_a") < F.col("tag_b"))
-
-
-def shared_tag_pairs(video_tags: DataFrame, min_videos: int = 2, large: int = LARGE_TAG_SET) -> DataFrame:
-    """Tag pairs held by at least ``min_videos`` (>= 2) videos, without expanding large tag sets.
-
-    After dropping tags on fewer than ``min_videos`` videos, videos with at
-    most ``large`` tags are expanded into their pairs as usual. A video with
-    a larger set (such as a placeholder id shared by unrelated rows) is never
-    expanded: it adds one to every pair found elsewhere whose two tags it
-    holds, found by joining those pairs with its memberships; and pairs that
-    occur only in large sets are enumerated only among tags that two or more
-    large sets share, since no other pair can reach two videos there.
+    Unrelated rows share the placeholder id, so its tags are the union of
+    theirs and are never expanded into pairs. It is one video of its dataset:
+    alone it cannot bring a pair to two videos, and it adds one to each pair of
+    the other videos whose two tags it holds.
     """
-    frequent = (
-        video_tags.groupBy("dataset", "tag")
-        .agg(F.count(F.lit(1)).alias("_videos"))
-        .where(F.col("_videos") >= min_videos)
-        .select("dataset", "tag")
-    )
-    tags = video_tags.join(frequent, ["dataset", "tag"], "left_semi")
-    sizes = tags.groupBy("dataset", "video_id").agg(F.count(F.lit(1)).alias("_k"))
-    sized = tags.join(sizes, ["dataset", "video_id"])
-    small = sized.where(F.col("_k") <= large).drop("_k")
-    big = sized.where(F.col("_k") > large).drop("_k")
-
-    small_counts = _pairs_within(small).groupBy("dataset", "tag_a", "tag_b").agg(F.count(F.lit(1)).alias("_small"))
-    in_big_a = big.select("dataset", F.col("video_id").alias("_v"), F.col("tag").alias("tag_a"))
-    in_big_b = big.select("dataset", F.col("video_id").alias("_v"), F.col("tag").alias("tag_b"))
-    big_for_small = (
-        small_counts.select("dataset", "tag_a", "tag_b")
-        .join(in_big_a, ["dataset", "tag_a"])
-        .join(in_big_b, ["dataset", "_v", "tag_b"], "left_semi")
-        .groupBy("dataset", "tag_a", "tag_b")
-        .agg(F.count(F.lit(1)).alias("_big"))
-    )
-    from_small = small_counts.join(big_for_small, ["dataset", "tag_a", "tag_b"], "left").select(
-        "dataset", "tag_a", "tag_b", (F.col("_small") + F.coalesce("_big", F.lit(0))).alias("videos")
-    )
-    shared_in_big = (
-        big.groupBy("dataset", "tag").agg(F.count(F.lit(1)).alias("_sets")).where(F.col("_sets") >= 2).select("dataset", "tag")
-    )
-    only_big = (
-        _pairs_within(big.join(shared_in_big, ["dataset", "tag"], "left_semi"))
-        .groupBy("dataset", "tag_a", "tag_b")
-        .agg(F.count(F.lit(1)).alias("videos"))
-        .join(small_counts, ["dataset", "tag_a", "tag_b"], "left_anti")
-    )
-    return from_small.unionByName(only_big).where(F.col("videos") >= min_videos)
-
-
-def tag_cooccurrence_pairs(snapshots: DataFrame, min_videos: int = 2, large: int = LARGE_TAG_SET) -> DataFrame:
-    """Tag pairs (``tag_a < tag_b``, binary order) carried together by at least ``min_videos`` videos."""
-    return shared_tag_pairs(video_tag_sets(snapshots), max(min_videos, 2), large)
+    tags = video_tag_sets(snapshots)
+    frequent = tags.groupBy("dataset", "tag").agg(F.count(F.lit(1)).alias("_videos")).where(F.col("_videos") >= min_videos)
+    tags = tags.join(frequent, ["dataset", "tag"], "left_semi")
+    pairs = tag_pairs(tags.where(F.col("video_id") != PLACEHOLDER_ID))
+    shared = tags.where(F.col("video_id") == PLACEHOLDER_ID)
+    for tag in ("tag_a", "tag_b"):
+        pairs = pairs.join(shared.select("dataset", F.col("tag").alias(tag), F.lit(1).alias(f"_{tag}")), ["dataset", tag], "left")
+    videos = F.col("videos") + F.coalesce(F.col("_tag_a") * F.col("_tag_b"), F.lit(0))
+    return pairs.select("dataset", "tag_a", "tag_b", videos.alias("videos")).where(F.col("videos") >= min_videos)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendscope.operators import analytics, restatements, survival, videos
+from trendscope.operators import analytics, restatements, survival, tags, videos
 from trendscope.plans import inputs
 from trendscope.sources.categories import with_category_name
 
@@ -33,6 +33,18 @@ def weekly_category_restatements(spark: SparkSession, data_dir: str) -> DataFram
     return restatements.weekly_category_restatements(inputs.snapshots(spark, data_dir))
 
 
+def tag_weekly_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.tag_weekly_momentum(inputs.snapshots(spark, data_dir))
+
+
+def channel_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.channel_category_mix(inputs.snapshots(spark, data_dir))
+
+
+def region_first_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.region_first_appearance(inputs.snapshots(spark, data_dir))
+
+
 def category_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = analytics.category_monthly_share(inputs.snapshots(spark, data_dir))
     return with_category_name(shares, inputs.categories(spark, data_dir)).select(

@@ -51,6 +51,9 @@ BATCH_QUERIES = {
     "video_trending_streaks": analytics.video_trending_streaks,
     "daily_dataset_summary": analytics.daily_dataset_summary,
     "channel_weekly_leaderboard": analytics.channel_weekly_leaderboard,
+    "tag_weekly_momentum": analytics.tag_weekly_momentum,
+    "channel_category_mix": analytics.channel_category_mix,
+    "region_first_appearance": analytics.region_first_appearance,
     "category_monthly_share": analytics.category_monthly_share,
     "time_to_trend": analytics.time_to_trend,
     "engagement_by_category": analytics.engagement_by_category,
