@@ -35,6 +35,39 @@ def test_urls(spark):
     assert filter_urls(pages.limit(0), spark.sql(CRAWL_RULES_SQL).limit(0)).count() == 0
 
 
+def test_urls_equal_a_scan_of_the_whole_list(spark):
+    """Made-up URLs and entries of few labels and folders, so that many entries cover each URL."""
+    rng = random.Random(11)
+
+    def site(most):
+        return ".".join(rng.choices(["a", "b", "c1"], k=rng.randint(1, most)))
+
+    def folders(most):
+        return "".join("/" + rng.choice(["x", "y", ""]) for _ in range(rng.randint(0, most)))
+
+    listed = {site(3) + folders(3): rng.choice(["allow", "block"]) for _ in range(300)}
+    urls = ["h://" + site(5).upper() + folders(5) + rng.choice(["", "?x/", "#/y"]) for _ in range(2000)]
+
+    def judged(url):
+        rest = url.partition("://")[2].partition("?")[0].partition("#")[0]
+        host, slash, path = rest.partition("/")
+        host, path = host.lower(), slash + path
+        covering = []
+        for entry in listed:
+            site_of, slash, folder = entry.partition("/")
+            folder = slash + folder
+            below = path.startswith(folder) if folder.endswith("/") else path == folder
+            if below and ("." + host).endswith("." + site_of):
+                covering.append((-len(entry), entry))
+        rule = min(covering)[1] if covering else None
+        return rule, listed.get(rule, "allow")
+
+    got = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), spark.createDataFrame(list(listed.items()), "entry string, verdict string"))
+    rows = got.collect()
+    assert len(rows) == len(urls)
+    assert {r.url: (r.rule, r.verdict) for r in rows} == {u: judged(u) for u in urls}
+
+
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
