@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from trendscope.llm import vector_graphs
 from trendscope.llm.chat_formatting import escape, format_conversations, locate_turns, marked_turns, read_conversations, unescape
 from trendscope.llm.piece_codec import PieceCodec, decode_ids, encode_texts, read_vocabulary
 from trendscope.llm.queries import CRAWL_RULES_SQL, piece_model_path
@@ -161,3 +162,19 @@ def test_neighbours_beside_very_long_vectors(spark):
     assert set(got) == set(range(5, 1500, 20))
     hits = sum(len(got[q] & set([i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:10])) for q in got)
     assert hits >= 0.95 * 10 * len(got)
+
+
+def test_neighbours_across_shards(spark, monkeypatch):
+    # 16 times the vectors need only about 4 times the walks for each query.
+    assert [vector_graphs.shard_count(n, 64) for n in (1000, 100_000, 1_600_000)] == [1, 4, 14]
+    monkeypatch.setattr(vector_graphs, "SHARD_VECTORS", 200)
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(2000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = {}
+    for r in nearest_neighbours(rows, F.col("vec_id") % 20 == 0, k=10).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(got) == set(range(0, 2000, 20))
+    hits = sum(len(got[q] & set([i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:10])) for q in got)
+    assert hits >= 0.95 * 10 * len(got)
