@@ -96,6 +96,15 @@ def test_similar_sets_equal_brute_force(spark):
         base = set(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, 9)))
         sets[f"n{i:03}"] = base if i % 3 else set(rng.choice(list(sets.values()) or [base])) | {rng.choice("xyz")}
     rows = spark.createDataFrame([(n, sorted(t)) for n, t in sets.items()], "node string, tokens array<string>")
-    for percent in (60, 75):
+    for percent in (40, 50, 60, 75):
         expected = {(a, b) for a, b in itertools.combinations(sorted(sets), 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
         assert {tuple(r) for r in similar_set_links(rows, percent).collect()} == expected
+
+
+def test_sets_that_share_one_token_do_not_meet(spark):
+    from trendscope.operators.similar_videos import rare_token_pairs
+
+    sets = [(f"n{i}", ["tag", *(f"{i}-{j}" for j in range(i % 5 + 1))]) for i in range(300)]
+    looked_up = rare_token_pairs(spark.createDataFrame(sets, "node string, tokens array<string>"), 60)
+    assert looked_up.groupBy("two").count().where("count > 1").count() == 0
+    assert looked_up.select("node").distinct().count() == 300
