@@ -2,7 +2,8 @@
 
 Each job is a function ``(spark, landing_dir, work_dir)`` that processes
 everything landed so far and stops; calling it again later resumes from the
-checkpoint under ``work_dir``. A matching ``*_result`` function reads the
+checkpoint under ``work_dir``. ``files_per_batch=None`` takes everything
+landed as one micro-batch. A matching ``*_result`` function reads the
 job's current output.
 """
 
@@ -32,11 +33,11 @@ def _paths(work_dir: str, *names: str) -> list[str]:
 # --- running trending days per video -------------------------------------------------
 
 
-def video_trending_days_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> None:
+def video_trending_days_stream(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int | None = 1) -> None:
     """Running rows and latest date per video, kept in the stream's own aggregation state."""
     checkpoint, updates = _paths(work_dir, "checkpoint", "updates")
     counts = (
-        usable_snapshots(snapshot_stream(spark, landing_dir))
+        usable_snapshots(snapshot_stream(spark, landing_dir, files_per_batch))
         .groupBy("dataset", "video_id")
         .agg(F.count(F.lit(1)).alias("days"), F.max("trending_date").alias("last_date"))
     )
@@ -113,7 +114,7 @@ def _latest_contributions(key, batches: Iterator[pd.DataFrame], state: GroupStat
     return iter([pd.DataFrame(out, columns=columns)])
 
 
-def channel_latest_views_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> None:
+def channel_latest_views_stream(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int | None = 1) -> None:
     """Running sum of the latest views per channel, revised when a video's newer date arrives, even late.
 
     Per-video state (the channels and view sums on its latest date) lives in
@@ -121,7 +122,7 @@ def channel_latest_views_stream(spark: SparkSession, landing_dir: str, work_dir:
     caused, so the current totals are the sum of the deltas.
     """
     checkpoint, deltas = _paths(work_dir, "checkpoint", "deltas")
-    rows = usable_snapshots(snapshot_stream(spark, landing_dir)).select(
+    rows = usable_snapshots(snapshot_stream(spark, landing_dir, files_per_batch)).select(
         "dataset", "video_id", "trending_date", "channel_title", "views"
     )
     contributions = rows.groupBy("dataset", "video_id").applyInPandasWithState(
@@ -152,11 +153,11 @@ def channel_latest_views_result(spark: SparkSession, work_dir: str) -> DataFrame
 # --- running monthly tag counts ------------------------------------------------------
 
 
-def monthly_tag_counts_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> None:
+def monthly_tag_counts_stream(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int | None = 1) -> None:
     """Running monthly tag occurrences over distinct (video, tags) pairs; a repeated pair adds nothing."""
     checkpoint, updates = _paths(work_dir, "checkpoint", "updates")
     pairs = (
-        usable_snapshots(snapshot_stream(spark, landing_dir))
+        usable_snapshots(snapshot_stream(spark, landing_dir, files_per_batch))
         .where(F.col("tags").isNotNull() & (F.col("tags") != F.lit(NO_TAGS)))
         .select("dataset", month_start("trending_date").alias("month_start"), "video_id", "tags")
         .dropDuplicates(["dataset", "month_start", "video_id", "tags"])
@@ -186,7 +187,7 @@ def _row_digest(rows: DataFrame) -> F.Column:
     return F.sha2(F.to_json(F.struct(*exact)), 256)
 
 
-def snapshot_dedup_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> None:
+def snapshot_dedup_stream(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int | None = 1) -> None:
     """Forward every distinct row once, however late it or its copies arrive.
 
     Copies are identical in every column, ``ingested_at`` included, so each
@@ -205,7 +206,7 @@ def snapshot_dedup_stream(spark: SparkSession, landing_dir: str, work_dir: str)
         new = rows.join(forwarded.select("row_digest"), "row_digest", "left_anti")
         write_batch(new.hint("rebalance", "ingest_date"), table, batch_id, "ingest_date")
 
-    run_available(snapshot_stream(spark, landing_dir).writeStream.foreachBatch(sink), checkpoint)
+    run_available(snapshot_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(sink), checkpoint)
 
 
 def snapshot_dedup_result(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -216,7 +217,7 @@ def snapshot_dedup_result(spark: SparkSession, work_dir: str) -> DataFrame:
 # --- validation with a quarantine ----------------------------------------------------
 
 
-def quarantine_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> None:
+def quarantine_stream(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int | None = 1) -> None:
     """Pass usable rows to the clean table and set the rest aside in the quarantine table with a reason."""
     checkpoint, clean, quarantine = _paths(work_dir, "checkpoint", "clean", "quarantine")
 
@@ -225,7 +226,7 @@ def quarantine_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> N
         rejected = batch.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
         write_batch(rejected, quarantine, batch_id)
 
-    run_available(snapshot_stream(spark, landing_dir).writeStream.foreachBatch(sink), checkpoint)
+    run_available(snapshot_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(sink), checkpoint)
 
 
 def quarantine_result(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -261,7 +262,7 @@ _SNAPSHOT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SNAPS
 _FORWARDED = f"{_SNAPSHOT_DDL}, row_digest string, ingest_date string"
 
 
-def weekly_category_gain_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> None:
+def weekly_category_gain_stream(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int | None = 1) -> None:
     """Weekly category gains, each week appended once after it closes; rows landing too late are dropped.
 
     Each micro-batch adds day summaries of its accepted rows to a pending
@@ -309,7 +310,7 @@ def weekly_category_gain_stream(spark: SparkSession, landing_dir: str, work_dir:
         )
         write_batch(weeks, output, batch_id)
 
-    run_available(snapshot_stream(spark, landing_dir).writeStream.foreachBatch(sink), checkpoint)
+    run_available(snapshot_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(sink), checkpoint)
 
 
 def weekly_category_gain_result(spark: SparkSession, work_dir: str) -> DataFrame:
