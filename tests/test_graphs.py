@@ -111,3 +111,19 @@ def test_placeholder_id_counts_as_one_video_of_a_pair(spark):
     ]
     got = {(r.dataset, r.tag_a, r.tag_b, r.videos) for r in tag_cooccurrence_pairs(snaps(spark, rows)).collect()}
     assert got == {("USvideos", "x", "y", 2), ("USvideos", "y", "z", 3)}
+
+
+def test_pagerank_rounds_send_numbers_instead_of_names(spark, monkeypatch):
+    from trendscope.operators import graphs
+
+    written, write = {}, graphs._RoundTables.write
+
+    def spy(self, df, name):
+        written[name] = [f.dataType.simpleString() for f in df.schema]
+        return write(self, df, name)
+
+    monkeypatch.setattr(graphs._RoundTables, "write", spy)
+    members = spark.createDataFrame([("A", "v", "x"), ("A", "v", "y"), ("B", "v", "x")], "dataset string, group string, node string")
+    ranks = {(r.dataset, r.node): round(r["rank"], 9) for r in graphs.clique_pagerank(members).collect()}
+    assert ranks == {("A", "x"): 0.5, ("A", "y"): 0.5, ("B", "x"): 1.0}
+    assert written["members"] == ["bigint", "bigint"]

@@ -190,46 +190,42 @@ def clique_pagerank(
     teleport is uniform; ranks of a dataset sum to 1. Returns
     ``(dataset, node, rank)``, equal to :func:`pagerank` on the expanded edges.
     """
-    spark = members.sparkSession
-    tables = _RoundTables(spark, "clique_pagerank")
-    sizes = members.groupBy("dataset", "group").agg(F.count(F.lit(1)).alias("_k"))
-    members = tables.write(members.join(sizes, ["dataset", "group"]), "members")
-    nodes = members.groupBy("dataset", "node").agg(
+    tables = _RoundTables(members.sparkSession, "clique_pagerank")
+
+    # Every round sends all memberships twice, so they hold numbers instead of names.
+    def numbered(name: str) -> DataFrame:
+        return tables.write(members.select("dataset", name).distinct().withColumn(f"_{name}", F.monotonically_increasing_id()), f"{name}_numbers")
+
+    names, groups = numbered("node"), numbered("group")
+    links = members.join(names, ["dataset", "node"]).join(groups, ["dataset", "group"]).select("_group", "_node")
+    links = tables.write(links, "members")
+    sizes = links.groupBy("_group").agg(F.count(F.lit(1)).alias("_k"))
+    nodes = links.join(sizes, "_group").groupBy("_node").agg(
         F.sum(F.col("_k") - F.lit(1)).cast("double").alias("_w"), F.count(F.lit(1)).cast("double").alias("_deg")
     )
-    counts = nodes.groupBy("dataset").agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    base = tables.write(nodes.join(counts, ["dataset"]), "nodes")
-    ranks = base.select("dataset", "node", (F.lit(1.0) / F.col("_n")).alias("rank"))
+    counts = names.groupBy("dataset").agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    base = tables.write(nodes.join(names.select("dataset", "_node"), "_node").join(counts, ["dataset"]), "nodes")
+    ranks = base.select("_node", (F.lit(1.0) / F.col("_n")).alias("rank"))
     for i in count():
-        share = ranks.join(base, ["dataset", "node"]).select(
-            "dataset", "node", "rank", "_w", "_deg", "_n",
+        share = ranks.join(base, "_node").select(
+            "dataset", "_node", "rank", "_w", "_deg", "_n",
             F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0)).alias("_x"),
         )
-        group_sums = (
-            members.select("dataset", "group", "node")
-            .join(share.select("dataset", "node", "_x"), ["dataset", "node"])
-            .groupBy("dataset", "group")
-            .agg(F.sum("_x").alias("_s"))
-        )
-        into = (
-            members.select("dataset", "group", "node")
-            .join(group_sums, ["dataset", "group"])
-            .groupBy("dataset", "node")
-            .agg(F.sum("_s").alias("_in_groups"))
-        )
+        group_sums = links.join(share.select("_node", "_x"), "_node").groupBy("_group").agg(F.sum("_x").alias("_s"))
+        into = links.join(group_sums, "_group").groupBy("_node").agg(F.sum("_s").alias("_in_groups"))
         dangling = share.where(F.col("_w") == 0).groupBy("dataset").agg(F.sum("rank").alias("_dm"))
         incoming = F.coalesce(F.col("_in_groups"), F.lit(0.0)) - F.col("_deg") * F.col("_x")
         new_rank = F.lit(1.0 - damping) / F.col("_n") + F.lit(damping) * (
             incoming + F.coalesce(F.col("_dm"), F.lit(0.0)) / F.col("_n")
         )
         ranks = tables.round(
-            share.join(into, ["dataset", "node"], "left")
+            share.join(into, "_node", "left")
             .join(dangling, ["dataset"], "left")
-            .select("dataset", "node", new_rank.alias("rank"), F.abs(new_rank / F.col("rank") - 1).alias("_delta")),
+            .select("_node", new_rank.alias("rank"), F.abs(new_rank / F.col("rank") - 1).alias("_delta")),
             i,
         )
         delta = ranks.agg(F.max("_delta").alias("d")).first()["d"]
         ranks = ranks.drop("_delta")
         if delta is None or delta < tolerance:
             break
-    return ranks
+    return ranks.join(names, "_node").select("dataset", "node", "rank")
